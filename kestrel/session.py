@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,14 +15,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``SparkContext.getCheckpointDir()`` or, when that is
     unset, from the ``spark.checkpoint.dir`` setting. Jobs that cut lineage or
-    store intermediate tables need it, so a missing setting is an error rather
-    than a silent fall-back to a machine-local folder.
+    store intermediate tables need it. On a cluster a missing setting is an
+    error, never a silent fall-back to a machine-local folder; only a
+    ``local[...]`` session, whose executors share the driver's disk, gets a
+    fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
     if not configured:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
