@@ -55,6 +55,7 @@ class NaiveBayesModel:
     classes: DataFrame  # label, n_docs, n_tokens
     words: DataFrame  # label, token, doc_freq
     stats: list[ClassStat]
+    pivot: DataFrame | None = None  # stored (token, df_0 .. df_{K-1}), when available
 
     @property
     def labels(self) -> list[int]:
@@ -108,6 +109,8 @@ class NaiveBayesModel:
 
     def pivot_by_token(self) -> DataFrame:
         """``(token, df_0, .., df_{K-1})``: one row per vocabulary word, nulls for misses."""
+        if self.pivot is not None:
+            return self.pivot
         return self.words.groupBy("token").agg(
             *[
                 F.sum(F.when(F.col("label") == F.lit(s.label), F.col("doc_freq"))).alias(f"df_{i}")

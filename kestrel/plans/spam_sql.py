@@ -217,3 +217,8 @@ FROM allp JOIN q USING (msg_id) GROUP BY variant"""
 NB_MODEL_TRAIN_SQL = f"""WITH {_TRAIN}
 SELECT d.label, d.token, d.doc_freq, c.n_k AS n_docs, c.n_tokens
 FROM doc_freq d JOIN cls c USING (label)"""
+
+
+def inbox_predictions_prefix(variant: str = "smoothed") -> str:
+    """``WITH ..., pred AS (...)``: per distinct inbox msg_id, the chosen class and its log score."""
+    return f"WITH {_TRAIN}, {_INBOX}, {_SCORE}, pred AS ({_pick(variant)})"

@@ -1,0 +1,58 @@
+"""Exactly-once output for ``foreachBatch`` sinks.
+
+A micro-batch may run again after a restart (Spark replays the last batch
+whose completion was not recorded). Each batch writes its output into a fresh
+folder and then appends ``(batch_id, folder)`` to a small commit log; a batch
+whose id is already in the log is skipped, and readers only see folders named
+in the log. Folders of attempts that died before committing are never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+LOG_SCHEMA = "batch_id long, folder string"
+
+
+class BatchCommits:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> list:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_commits").collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+
+    def committed(self, batch_id: int) -> bool:
+        return any(r["batch_id"] == batch_id for r in self._log())
+
+    def folders(self) -> list[str]:
+        first: dict[int, str] = {}
+        for r in sorted(self._log(), key=lambda r: r["batch_id"]):
+            first.setdefault(r["batch_id"], r["folder"])
+        return [f"{self.path}/data/{first[b]}" for b in sorted(first)]
+
+    def latest_folder(self) -> str | None:
+        folders = self.folders()
+        return folders[-1] if folders else None
+
+    def new_folder(self) -> tuple[str, str]:
+        name = uuid.uuid4().hex
+        return name, f"{self.path}/data/{name}"
+
+    def commit(self, batch_id: int, name: str) -> None:
+        self.spark.createDataFrame([(int(batch_id), name)], LOG_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(f"{self.path}/_commits")
+
+    def read_all(self, schema: str) -> DataFrame:
+        folders = self.folders()
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
