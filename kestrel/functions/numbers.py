@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point and fraction
 # (or a fraction alone), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Words that read as non-finite numbers, in any case: nan, inf, +inf, -inf, infinity.
-NON_FINITE_WORD = r"^(?i)(nan|inf|\+inf|-inf|infinity)$"
+NON_FINITE_WORD = r"^(?i)(nan|inf|\+inf|-inf|infinity)\z"
 
 
 def strip_spaces_tabs(col: Column) -> Column:

@@ -21,7 +21,7 @@ WHITE_SPACE_CLASS = (
 )
 
 TOKEN_PATTERN = "[^" + WHITE_SPACE_CLASS + "]+"
-BLANK_PATTERN = "^[" + WHITE_SPACE_CLASS + "]*$"
+BLANK_PATTERN = "^[" + WHITE_SPACE_CLASS + r"]*\z"
 
 
 def tokens(text: Column | str) -> Column:

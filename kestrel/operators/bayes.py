@@ -89,22 +89,23 @@ class NaiveBayesModel:
         """``(label, token, prior, likelihood)`` for every class and vocabulary word.
 
         prior = (n_k + 1) / (N + K); likelihood = (df + 1) / (n_k + 2), so a word
-        absent from the class gets 1 / (n_k + 2). Every word meets every class,
-        which is the (K x vocabulary) table asked for; K is the collected class
-        count, so the class side is a small literal table.
+        absent from the class gets 1 / (n_k + 2). Each vocabulary row of the
+        per-word pivot is expanded into its K class rows in place (the class
+        counts are collected literals), so no join is needed.
         """
-        vocabulary = self.words.select("token").distinct()
-        classes = self.classes.select("label", "n_docs")
-        grid = vocabulary.crossJoin(F.broadcast(classes))
         n, k = float(self.n_messages), float(self.n_classes)
-        return (
-            grid.join(self.words, ["label", "token"], "left")
-            .select(
-                "label",
-                "token",
-                ((F.col("n_docs") + 1) / F.lit(n + k)).alias("prior"),
-                ((F.coalesce(F.col("doc_freq"), F.lit(0)) + 1) / (F.col("n_docs") + 2)).alias("likelihood"),
-            )
+        per_class = F.array(
+            *[
+                F.struct(
+                    F.lit(s.label).cast("long").alias("label"),
+                    F.lit((s.n_docs + 1) / (n + k)).alias("prior"),
+                    ((F.coalesce(F.col(f"df_{i}"), F.lit(0)) + 1) / F.lit(float(s.n_docs + 2))).alias("likelihood"),
+                )
+                for i, s in enumerate(self.stats)
+            ]
+        )
+        return self.pivot_by_token().select("token", F.inline(per_class)).select(
+            "label", "token", "prior", "likelihood"
         )
 
     def pivot_by_token(self) -> DataFrame:

@@ -228,6 +228,21 @@ def logistic_optimum(
     the loss then falls towards zero while the weights grow without bound, and
     the fit fails with an error instead of returning arbitrary large weights.
     """
+    theta = _newton(df, features, label, tolerance, max_iterations)
+    # A finite minimiser misclassifies at least one row; weights that classify
+    # every row correctly only reduce the loss further as they grow.
+    margin = logistic_margin(features, theta)
+    y = F.col(label).cast("double")
+    misclassified = ((y == 1.0) & (margin <= 0)) | ((y != 1.0) & (margin >= 0))
+    wrong = df.select(misclassified.alias("w")).agg(
+        F.count_if("w").alias("n")
+    ).first()["n"]
+    if wrong == 0:
+        raise ValueError("the classes are separable: the log-loss has no finite minimum")
+    return theta
+
+
+def _newton(df: DataFrame, features: list[str], label: str, tolerance: float, max_iterations: int) -> np.ndarray:
     k = len(features) + 1
     theta = np.zeros(k)
     loss, grad, hess = _logistic_pass(df, features, label, theta)

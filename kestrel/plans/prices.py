@@ -131,16 +131,18 @@ def _linear_moments(spark: SparkSession, tables_dir: str):
 
 
 def fit_linear(spark: SparkSession, m: rg.Moments, steps: int = LINEAR_STEPS, step: float = STEP) -> np.ndarray:
-    """Weights after ``steps`` descent steps, resuming from and saving to the iterate store."""
+    """Weights after ``steps`` descent steps, resuming from the furthest saved iterate.
+
+    Once the moments are known each further step costs a few floating-point
+    operations, so the iterate is saved when the fit reaches ``steps``.
+    """
     rg.check_linear_step(m, step)
     store = IterateStore(spark, f"linear-{m.fingerprint()}-{step!r}")
     saved = store.latest(steps)
     done, theta = saved if saved is not None else (0, np.zeros(m.zz.shape[0]))
-    while done < steps:
-        nxt = min(steps, (done // TRACE_EVERY + 1) * TRACE_EVERY)
-        theta = rg.linear_descent(m, nxt - done, step, theta)
-        done = nxt
-        store.save(done, theta)
+    if done < steps:
+        theta = rg.linear_descent(m, steps - done, step, theta)
+        store.save(steps, theta)
     return theta
 
 
@@ -186,7 +188,7 @@ def linear_fit_loss_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     split, m = _linear_moments(spark, tables_dir)
     rg.check_linear_step(m, STEP)
     marks = list(range(0, LINEAR_STEPS + 1, TRACE_EVERY))
-    thetas = [fit_linear(spark, m, steps=s) if s else np.zeros(m.zz.shape[0]) for s in marks]
+    thetas = [rg.linear_descent(m, s, STEP) for s in marks]
     mses = rg.mse_at(split.train, LINEAR_FEATURES, LINEAR_LABEL, thetas)
     return spark.createDataFrame(list(zip(marks, mses)), "step bigint, train_mse double")
 

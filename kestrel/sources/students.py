@@ -41,7 +41,7 @@ def _json_age(record: Column) -> Column:
     text = F.try_variant_get(record, "$.age", "string")
     return (
         F.when(kind.isin(INTEGER_TYPES), F.try_variant_get(record, "$.age", "bigint"))
-        .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+        .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
     )
 
 
@@ -94,7 +94,7 @@ def json_records(student_json: DataFrame) -> DataFrame:
 def numeric_id(id_text: Column) -> Column:
     """The id as bigint when, trimmed of spaces, it is ASCII digits; else null."""
     trimmed = F.btrim(id_text, F.lit(" "))
-    return F.when(trimmed.rlike("^[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
 def compact_json_lines(student_json: DataFrame) -> DataFrame:
