@@ -13,11 +13,11 @@ Scores are kept as natural logs so long messages never underflow. A plain or
 token-prior score is zero (log null) as soon as one word was never seen in the
 class; it must never be rewarded, so the log is nulled rather than summed.
 
-Scoring at scale: each message is reduced to ``(msg_id, token, occurrences)``
-inside its own partition, joined on ``token`` with the model pivoted to one row
-per word (``df_0 .. df_{K-1}``), and summed per ``msg_id``. Words the model has
-never seen drop out of the join and are accounted for in closed form, so the
-join carries only hits. The model side grows with the vocabulary, so no
+Scoring at scale: each message's token occurrences are joined on ``token``
+with the model pivoted to one row per word (``df_0 .. df_{K-1}``) and summed per
+``msg_id`` (a partial aggregate). Words the model has never seen drop out of
+the join and are accounted for in closed form from the message's token count,
+so the join carries only hits. The model side grows with the vocabulary, so no
 broadcast is forced: adaptive execution broadcasts it when its measured size is
 small and otherwise runs a sort-merge join whose skewed (very common) words it
 splits. The class statistics (K rows) are the only values collected.
@@ -31,11 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.text_counts import (
-    class_doc_freq,
-    class_stats,
-    message_token_occurrences,
-)
+from kestrel.operators.text_counts import class_doc_freq, class_stats
 
 VARIANTS = ("plain", "token_prior", "smoothed")
 TIE_DECIMALS = 9
@@ -148,37 +144,35 @@ def score_wide(messages: DataFrame, model: NaiveBayesModel, variants=VARIANTS) -
     """Per message, one log-score column per variant and class: ``{variant}_{i}``.
 
     ``messages`` has one row per ``msg_id`` and a ``tokens`` column; every other
-    column is carried through unchanged.
+    column except ``text`` is carried through unchanged.
     """
     if not model.stats:
         raise ValueError("the model has no classes: no labelled training messages")
-    occ = message_token_occurrences(messages)
-    hits = occ.join(model.pivot_by_token(), "token")
+    occurrences = messages.select("msg_id", F.explode("tokens").alias("token"))
+    hits = occurrences.join(model.pivot_by_token(), "token")
     sums = hits.groupBy("msg_id").agg(
         *[
             agg
             for i, s in enumerate(model.stats)
             for agg in (
-                F.sum(F.when(F.col(f"df_{i}") > 0, F.col("occurrences"))).alias(f"hit_occ_{i}"),
-                F.count(F.col(f"df_{i}")).alias(f"hit_tokens_{i}"),
-                F.sum(F.col("occurrences") * F.log(F.col(f"df_{i}") / F.lit(float(s.n_docs)))).alias(f"plain_sum_{i}"),
-                F.sum(
-                    F.col("occurrences") * F.log((F.col(f"df_{i}") + 1) / F.lit(float(s.n_docs + 2)))
-                ).alias(f"smooth_sum_{i}"),
+                F.count_if(F.col(f"df_{i}") > 0).alias(f"hit_occ_{i}"),
+                F.sum(F.log(F.col(f"df_{i}") / F.lit(float(s.n_docs)))).alias(f"plain_sum_{i}"),
+                F.sum(F.log((F.col(f"df_{i}") + 1) / F.lit(float(s.n_docs + 2)))).alias(f"smooth_sum_{i}"),
             )
         ]
     )
-    base = messages.withColumn("_m", F.size("tokens")).withColumn("_u", F.size(F.array_distinct("tokens")))
+    keep = [c for c in messages.columns if c not in ("tokens", "text")]
+    base = messages.select(*keep, F.size("tokens").alias("_m"))
     scored = base.join(sums, "msg_id", "left")
 
     n, k, t = float(model.n_messages), float(model.n_classes), float(model.n_tokens)
     out = []
     for i, s in enumerate(model.stats):
         hit_occ = F.coalesce(F.col(f"hit_occ_{i}"), F.lit(0))
-        hit_tokens = F.coalesce(F.col(f"hit_tokens_{i}"), F.lit(0))
         plain_sum = F.coalesce(F.col(f"plain_sum_{i}"), F.lit(0.0))
         smooth_sum = F.coalesce(F.col(f"smooth_sum_{i}"), F.lit(0.0))
-        all_seen = hit_tokens == F.col("_u")
+        # Every occurrence was seen in the class exactly when every distinct word was.
+        all_seen = hit_occ == F.col("_m")
         plain = F.when(all_seen, F.lit(_ln(s.n_docs / n)) + plain_sum)
         if "plain" in variants:
             out.append(plain.alias(f"plain_{i}"))
@@ -189,7 +183,6 @@ def score_wide(messages: DataFrame, model: NaiveBayesModel, variants=VARIANTS) -
             misses = (F.col("_m") - hit_occ).cast("double")
             smoothed = F.lit(_ln((s.n_docs + 1) / (n + k))) + smooth_sum - misses * F.lit(_ln(s.n_docs + 2.0))
             out.append(smoothed.alias(f"smoothed_{i}"))
-    keep = [c for c in messages.columns if c != "tokens"]
     return scored.select(*keep, *out)
 
 

@@ -90,7 +90,7 @@ class CountModelStore:
         fresh = (
             messages.select("msg_id", "label", "text")
             .where(F.col("label").isNotNull())
-            .dropDuplicates(["msg_id"])
+            .distinct()
         )
         if cur is not None:
             fresh = fresh.join(self.ids(), "msg_id", "left_anti")

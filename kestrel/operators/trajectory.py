@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.iterates import IterateStore
+from kestrel.session import spread
 
 CHUNK_ELEMENTS = 262_144
 
@@ -86,11 +87,9 @@ class _Evaluator:
     def __init__(self, df: DataFrame, features: list[str], label: str):
         self.sc = df.sparkSession.sparkContext
         cols = [F.col(c).cast("double") for c in features] + [F.col(label).cast("double")]
-        rows = df.select(*cols)
         # Every core should hold a share of the rows: small inputs often arrive
         # as a single partition, which would serialise the whole fit.
-        if rows.rdd.getNumPartitions() < self.sc.defaultParallelism:
-            rows = rows.repartition(self.sc.defaultParallelism)
+        rows = spread(df.select(*cols))
         self.blocks = rows.rdd.mapPartitions(_to_block).persist(StorageLevel.MEMORY_AND_DISK)
         self.k = len(features) + 1
 

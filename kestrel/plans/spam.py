@@ -76,12 +76,12 @@ def class_top_tokens(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 
 def message_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message's tokens, one row per msg_id, labelled or not."""
-    msgs = read_messages(spark, tables_dir).select("msg_id", "text").dropDuplicates(["msg_id"])
+    msgs = read_messages(spark, tables_dir).select("msg_id", "text").distinct()
     return msgs.select("msg_id", tokens("text").alias("tokens"))
 
 
 def message_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = read_messages(spark, tables_dir).select("msg_id", "text").dropDuplicates(["msg_id"])
+    msgs = read_messages(spark, tables_dir).select("msg_id", "text").distinct()
     return tc.message_token_stats(tc.with_tokens(msgs))
 
 
@@ -275,20 +275,28 @@ def spam_classifier_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_problems(messages: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(msg_id, problem, copies)`` for re-deliveries, missing/unknown labels and missing/blank text."""
+    """``(msg_id, problem, copies)`` for re-deliveries, missing/unknown labels and missing/blank text.
+
+    Per-row flags are reduced per msg_id with fixed-width aggregates (counts,
+    max of booleans and of the label), so the group-by stays a hash aggregate
+    with a partial step before the shuffle.
+    """
+    text = F.col("text")
     per_id = messages.groupBy("msg_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("label", ignorenulls=True).alias("label"),
-        F.first("text", ignorenulls=True).alias("text"),
+        F.max("label").alias("label"),
+        F.max(F.col("label").isNull()).alias("label_missing"),
+        F.max(text.isNull()).alias("text_missing"),
+        F.max(text.isNotNull() & is_blank(text)).alias("text_blank"),
     )
     known = classes.select(F.col("label").alias("known_label")).distinct()
     checked = per_id.join(known, per_id["label"] == known["known_label"], "left")
     problems = F.array(
         F.when(F.col("copies") > 1, F.lit("redelivered")),
-        F.when(F.col("label").isNull(), F.lit("no_label")),
-        F.when(F.col("label").isNotNull() & F.col("known_label").isNull(), F.lit("unknown_label")),
-        F.when(F.col("text").isNull(), F.lit("no_text")),
-        F.when(F.col("text").isNotNull() & is_blank(F.col("text")), F.lit("blank_text")),
+        F.when(F.col("label_missing"), F.lit("no_label")),
+        F.when(~F.col("label_missing") & F.col("known_label").isNull(), F.lit("unknown_label")),
+        F.when(F.col("text_missing"), F.lit("no_text")),
+        F.when(F.col("text_blank"), F.lit("blank_text")),
     )
     return checked.select(
         "msg_id", F.explode(F.array_compact(problems)).alias("problem"), "copies"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,6 +41,20 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/kestrel/{job}/{uuid.uuid4().hex}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it arrives in fewer partitions.
+
+    A Parquet file is split by row groups, so a small file written as one row
+    group is read by a single task. Jobs that do per-row work before their first
+    shuffle (line validation, regex parsing) repartition such scans round-robin;
+    scans that already have enough splits are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a Parquet table in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

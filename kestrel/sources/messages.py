@@ -1,9 +1,12 @@
 """Labelled training messages and incoming inbox messages.
 
 Both tables may hold exact re-deliveries: rows that share a ``msg_id`` are
-identical copies, so every job keeps one row per ``msg_id``. Spark plans
-``dropDuplicates`` as a partial aggregate before the shuffle, so a message
-delivered many times is collapsed map-side and never piles up in one task.
+identical copies, so every job keeps one row per ``msg_id`` by taking the
+distinct rows of the columns it needs. ``distinct`` is a hash aggregate keyed by
+those columns with a partial aggregate before the shuffle, so a message
+delivered many times is collapsed map-side and never piles up in one task, and
+no sort of the text is needed (keeping "the first" text per id would force a
+sort-based aggregate).
 """
 
 from __future__ import annotations
@@ -31,10 +34,10 @@ def labelled_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.select("msg_id", "label", "text")
         .where(F.col("label").isNotNull())
-        .dropDuplicates(["msg_id"])
+        .distinct()
     )
 
 
 def distinct_inbox(inbox: DataFrame, *extra: str) -> DataFrame:
     """One row per inbox msg_id with its text and any extra columns asked for."""
-    return inbox.select("msg_id", "text", *extra).dropDuplicates(["msg_id"])
+    return inbox.select("msg_id", "text", *extra).distinct()

@@ -37,6 +37,15 @@ N_FIELDS = 12
 FIELD_COLUMNS = [f"c{i}" for i in range(N_FIELDS)]
 REASONS = ["empty", "width", "not_number", "not_finite"]
 
+# Fast path: twelve comma-separated decimal fields (spaces and tabs around
+# each allowed) whose size cannot overflow a double: at most 200 integer digits
+# and an exponent of at most two digits. Matching the whole line with one
+# pattern keeps the common case inside generated code. Lines it does not match
+# (invalid ones, and the rare valid number with a longer exponent) are taken
+# apart field by field, which also finds their reason.
+_FIELD = r"[ \t]*[+-]?([0-9]{1,200}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?[ \t]*"
+FAST_VALID_LINE = "^(" + _FIELD + ",){" + str(N_FIELDS - 1) + "}" + _FIELD + r"\z"
+
 
 def read_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "price_lines"))
@@ -58,9 +67,13 @@ def _overflows(field: Column) -> Column:
     return F.abs(field.cast("double")) == F.lit(float("inf"))
 
 
-def line_reason(value: Column) -> Column:
-    """The first failing check for a raw line, or null for a valid line."""
-    line = drop_one_trailing_cr(value)
+def _field_values(line: Column) -> list[Column]:
+    parts = F.split(line, ",", -1)
+    return [parts[i].cast("double") for i in range(N_FIELDS)]
+
+
+def _checked_reason(line: Column) -> Column:
+    """Field-by-field checks: the first failing reason, or null when all pass."""
     fields = _fields(line)
     return (
         F.when(strip_spaces_tabs(line) == "", F.lit("empty"))
@@ -76,6 +89,12 @@ def line_reason(value: Column) -> Column:
     )
 
 
+def line_reason(value: Column) -> Column:
+    """The first failing check for a raw line, or null for a valid line."""
+    line = drop_one_trailing_cr(value)
+    return F.when(line.rlike(FAST_VALID_LINE), F.lit(None).cast("string")).otherwise(_checked_reason(line))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with a ``reason`` column (null when valid)."""
     return lines.withColumn("reason", line_reason(F.col("value")))
@@ -83,15 +102,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_valid(lines: DataFrame) -> DataFrame:
     """Valid lines as ``(file, line_no, c0..c11)`` doubles; invalid lines are dropped."""
-    fields = _fields(drop_one_trailing_cr(F.col("value")))
+    line = drop_one_trailing_cr(F.col("value"))
+    values = _field_values(line)
     return (
         lines.select("file", "line_no", "value")
-        .where(line_reason(F.col("value")).isNull())
-        .select(
-            "file",
-            "line_no",
-            *[fields[i].cast("double").alias(name) for i, name in enumerate(FIELD_COLUMNS)],
-        )
+        .where(line.rlike(FAST_VALID_LINE) | _checked_reason(line).isNull())
+        .select("file", "line_no", *[v.alias(name) for v, name in zip(values, FIELD_COLUMNS)])
     )
 
 
