@@ -15,7 +15,8 @@ steps as one system of equations (a parallel-in-time Newton iteration):
    order for the difference between the new and the guessed iterate. The
    corrected trajectory is the next guess.
 4. Repeat until the trajectory no longer changes (relative change below
-   ``tolerance``). At that point it satisfies the step recurrence to rounding
+   ``tolerance``, or a change whose observed contraction puts the next one far
+   below it). At that point it satisfies the step recurrence to rounding
    error, so the window's last iterate is the exact descent's iterate.
 
 Only (W x (d+1))-sized arrays travel: the guessed iterates go out as a
@@ -171,6 +172,7 @@ def logistic_descent(
             g0, h0 = evaluate(theta[None, :], np.array([0]))
             constant = np.repeat(theta[None, :], length, axis=0)
             guess = _relax(theta, constant, np.repeat(g0, length, axis=0), h0, np.array([0]), step)
+            previous = None
             for sweeps in range(1, max_sweeps + 1):
                 points = np.vstack([theta[None, :], guess[:-1]])
                 grads, hs = evaluate(points, anchors)
@@ -181,6 +183,12 @@ def logistic_descent(
                 guess = new
                 if change <= tolerance:
                     break
+                # Once the sweeps contract fast, the next change (the error left in
+                # ``new``) is about change * (change / previous): stop when that is
+                # far below the tolerance instead of paying a sweep to confirm it.
+                if previous is not None and change < 1e-6 and change * change / previous <= tolerance * 1e-2:
+                    break
+                previous = change
             else:
                 raise ValueError("the step trajectory did not settle; try a smaller window")
             theta = guess[-1].copy()
