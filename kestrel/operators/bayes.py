@@ -193,10 +193,19 @@ def _choice_key(score: Column, label: int) -> Column:
     return F.struct(rounded.alias("key"), F.lit(label).cast("long").alias("label"), score.alias("score"))
 
 
+def _best(model: NaiveBayesModel, variant: str) -> Column:
+    keys = [_choice_key(F.col(f"{variant}_{i}"), s.label) for i, s in enumerate(model.stats)]
+    return keys[0] if len(keys) == 1 else F.least(*keys)
+
+
+def predicted_label(model: NaiveBayesModel, variant: str) -> Column:
+    """The winning class of a :func:`score_wide` row, ties to the lowest label."""
+    return _best(model, variant).getField("label")
+
+
 def predict(wide: DataFrame, model: NaiveBayesModel, variant: str, keep: list[str] | None = None) -> DataFrame:
     """``(msg_id, *keep, prediction, log_score)`` from :func:`score_wide` output."""
-    keys = [_choice_key(F.col(f"{variant}_{i}"), s.label) for i, s in enumerate(model.stats)]
-    best = keys[0] if len(keys) == 1 else F.least(*keys)
+    best = _best(model, variant)
     return wide.select(
         "msg_id",
         *(keep or []),

@@ -245,20 +245,25 @@ def holdout_spam_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nb_variant_holdout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out accuracy of the plain, token-prior and smoothed rules on one split."""
+    """Held-out accuracy of the plain, token-prior and smoothed rules on one split.
+
+    All three rules are scored from the same join and counted in one aggregate.
+    """
     train, held_out = holdout_split(training_messages(spark, tables_dir))
     model = bayes.train(train)
-    wide = bayes.score_wide(held_out, model).cache()
-    parts = []
-    for variant in bayes.VARIANTS:
-        pred = bayes.predict(wide, model, variant, keep=["label"])
-        parts.append(
-            pred.agg(
-                F.count(F.lit(1)).alias("n_heldout"),
-                F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"),
-            ).select(F.lit(variant).alias("variant"), "n_heldout", "n_correct")
-        )
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    wide = bayes.score_wide(held_out, model)
+    choices = wide.select(
+        "msg_id", "label", *[bayes.predicted_label(model, v).alias(f"p_{v}") for v in bayes.VARIANTS]
+    )
+    counts = choices.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col(f"p_{v}") == F.col("label")).alias(f"c_{v}") for v in bayes.VARIANTS],
+    )
+    rows = F.array(*[
+        F.struct(F.lit(v).alias("variant"), F.col("n").alias("n_heldout"), F.col(f"c_{v}").alias("n_correct"))
+        for v in bayes.VARIANTS
+    ])
+    out = counts.select(F.inline(rows))
     return out.withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_heldout")))
 
 
