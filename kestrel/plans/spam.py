@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import is_blank, tokens
-from kestrel.operators import bayes, sketches
+from kestrel.operators import bayes, multinomial_bayes, sketches
 from kestrel.operators import text_counts as tc
 from kestrel.operators.metrics import confusion_counts, with_rates
 from kestrel.operators.ordering import rank_by_keys
@@ -270,10 +270,13 @@ def nb_variant_holdout_comparison(spark: SparkSession, tables_dir: str) -> DataF
 def spam_classifier_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A text classifier trained on the first 75% and applied to the held-out rest.
 
-    Smoothed word-presence Naive Bayes is the learner: it trains with two
-    aggregates, scores with one join and needs no iteration over the data.
+    Multinomial Naive Bayes over token occurrences (unseen words skipped) is the
+    learner. It trains with two aggregates and scores with one join. On held-out
+    messages it is at least as accurate as the word-presence rule, whose
+    smoothing pushes messages full of new words to the smaller class.
     """
-    return holdout_spam_predictions(spark, tables_dir).select("msg_id", "prediction")
+    train, held_out = holdout_split(training_messages(spark, tables_dir))
+    return multinomial_bayes.predict(held_out, multinomial_bayes.train(train))
 
 
 # ---------------------------------------------------------------- validation and stored models

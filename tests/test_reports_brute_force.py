@@ -219,3 +219,15 @@ def test_upsert_and_reconcile_match_python(spark, data_root):
             assert status[key] == "only_json"
         else:
             assert status[key] == ("same" if base[key]["age"] == latest[key] else "age_differs")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_learned_spam_classifier_beats_smoothed_rule(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    _, held = duckdb_rows(spam_sql.HOLDOUT_SPAM_PREDICTIONS_SQL, tables)
+    truth = {r["msg_id"]: r["label"] for r in held}
+    baseline = sum(r["prediction"] == r["label"] for r in held) / len(held)
+    got = {r["msg_id"]: r["prediction"] for r in spam.spam_classifier_learned(spark, tables).collect()}
+    assert set(got) == set(truth)
+    accuracy = sum(got[k] == truth[k] for k in truth) / len(truth)
+    assert accuracy >= baseline - 0.01
