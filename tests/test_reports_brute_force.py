@@ -27,7 +27,7 @@ def _weights(df):
     return {r["term"]: r["weight"] for r in df.collect()}
 
 
-def _linear_reference(values, steps=1_000_000, step=0.001):
+def _linear_step_loop(values, steps=1_000_000, step=0.001):
     n = len(values) * 85 // 100
     x = np.hstack([values[:n, :11], np.ones((n, 1))])
     y = values[:n, 11]
@@ -42,7 +42,7 @@ def _linear_reference(values, steps=1_000_000, step=0.001):
 
 def test_linear_fit_and_mse(spark, tables, lines):
     values, _ = lines
-    theta, n = _linear_reference(values)
+    theta, n = _linear_step_loop(values)
     got = _weights(prices.linear_price_model(spark, tables))
     terms = prices.LINEAR_FEATURES + ["intercept"]
     assert [got[t] for t in terms] == pytest.approx(theta, rel=1e-7, abs=1e-9)
@@ -72,7 +72,7 @@ def test_loss_trace_never_increases(spark, tables):
     assert all(b <= a * (1 + 1e-12) for a, b in zip(mses, mses[1:]))
 
 
-def _logistic_reference(values, steps=100_000, step=0.001):
+def _logistic_step_loop(values, steps=100_000, step=0.001):
     n = len(values) * 75 // 100
     cols = list(range(10)) + [11]
     x = np.hstack([values[:n, cols], np.ones((n, 1))])
@@ -86,7 +86,7 @@ def _logistic_reference(values, steps=100_000, step=0.001):
 
 def test_logistic_fit_confusion_and_metrics(spark, tables, lines):
     values, _ = lines
-    theta, n, cols = _logistic_reference(values)
+    theta, n, cols = _logistic_step_loop(values)
     got = _weights(prices.logistic_fireplace_model(spark, tables))
     assert [got[t] for t in prices.LOGISTIC_FEATURES + ["intercept"]] == pytest.approx(theta, rel=1e-9, abs=1e-11)
     test = np.hstack([values[n:, cols], np.ones((len(values) - n, 1))])
