@@ -262,14 +262,25 @@ def logistic_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_rates(counts).select("accuracy", "recall", "precision", "f1")
 
 
-def logistic_fireplace_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = _split(spark, tables_dir, LOGISTIC_PERCENT)
-    train = split.train.persist()
+def fit_logistic_optimum(spark: SparkSession, train: DataFrame) -> np.ndarray:
+    """Log-loss minimiser, stored under the training data's fingerprint and reused."""
+    fingerprint = rg.moments(train, LOGISTIC_FEATURES, LOGISTIC_LABEL).fingerprint()
+    store = IterateStore(spark, f"logistic-optimum-{fingerprint}")
+    saved = store.latest(0)
+    if saved is not None:
+        return saved[1]
+    cached = train.persist()
     try:
-        theta = rg.logistic_optimum(train, LOGISTIC_FEATURES, LOGISTIC_LABEL)
+        theta = rg.logistic_optimum(cached, LOGISTIC_FEATURES, LOGISTIC_LABEL)
     finally:
-        train.unpersist()
-    return rg.weights_table(spark, LOGISTIC_FEATURES, theta)
+        cached.unpersist()
+    store.save(0, theta)
+    return theta
+
+
+def logistic_fireplace_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = _split(spark, tables_dir, LOGISTIC_PERCENT)
+    return rg.weights_table(spark, LOGISTIC_FEATURES, fit_logistic_optimum(spark, split.train))
 
 
 def logistic_fireplace_fit_evaluate(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
@@ -288,11 +299,7 @@ def logistic_fireplace_fit_evaluate(spark: SparkSession, tables_dir: str, report
 def fireplace_classifier_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression at its log-loss minimum, trained on the first 75% of valid lines."""
     split = _split(spark, tables_dir, LOGISTIC_PERCENT)
-    train = split.train.persist()
-    try:
-        theta = rg.logistic_optimum(train, LOGISTIC_FEATURES, LOGISTIC_LABEL)
-    finally:
-        train.unpersist()
+    theta = fit_logistic_optimum(spark, split.train)
     return _logistic_test_predictions(split, theta).select(*KEYS, "prediction")
 
 
