@@ -39,6 +39,7 @@ from kestrel.operators.iterates import IterateStore
 from kestrel.session import spread
 
 CHUNK_ELEMENTS = 262_144
+ROWS_PER_SLICE = 4_096
 
 # The per-task functions below are shipped to executors by value, so the fit
 # works on a cluster where this package is installed on the driver only.
@@ -64,23 +65,32 @@ def _sigmoid_inplace(z: np.ndarray) -> np.ndarray:
 
 
 def _partial_sums(block, points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """Per task: sum over its rows of r z at every point and of w z z' at the anchors."""
-    x, y = block
-    n, k = x.shape
+    """Per task: sum over its rows of r z at every point and of w z z' at the anchors.
+
+    Rows are processed in fixed-size slices and points in chunks, so memory per
+    task stays bounded (a few MB) however many rows the task holds.
+    """
+    x_all, y_all = block
+    n, k = x_all.shape
     m = points.shape[0]
-    grads = np.empty((m, k))
-    # Chunks small enough to stay in cache while eight tasks share the memory bus.
-    chunk = max(1, CHUNK_ELEMENTS // max(n, 1))
-    for lo in range(0, m, chunk):
-        hi = min(m, lo + chunk)
-        r = _sigmoid_inplace(x @ points[lo:hi].T)
-        r -= y[:, None]
-        grads[lo:hi] = r.T @ x
-    # Hessians at the anchors: sum_i w_i z_i z_i' = W' (z z' flattened), one product.
-    outer = (x[:, :, None] * x[:, None, :]).reshape(n, k * k)
-    p = _sigmoid_inplace(x @ points[anchors].T)
-    w = p * (1.0 - p)
-    hs = w.T @ outer
+    grads = np.zeros((m, k))
+    hs = np.zeros((len(anchors), k * k))
+    anchor_points = points[anchors]
+    chunk = max(1, CHUNK_ELEMENTS // ROWS_PER_SLICE)
+    for r0 in range(0, n, ROWS_PER_SLICE):
+        x = x_all[r0 : r0 + ROWS_PER_SLICE]
+        y = y_all[r0 : r0 + ROWS_PER_SLICE]
+        for lo in range(0, m, chunk):
+            hi = min(m, lo + chunk)
+            r = _sigmoid_inplace(x @ points[lo:hi].T)
+            r -= y[:, None]
+            grads[lo:hi] += r.T @ x
+        # Hessians at the anchors: sum_i w_i z_i z_i' = W' (z z' flattened).
+        outer = (x[:, :, None] * x[:, None, :]).reshape(len(x), k * k)
+        for lo in range(0, len(anchors), chunk):
+            hi = min(len(anchors), lo + chunk)
+            p = _sigmoid_inplace(x @ anchor_points[lo:hi].T)
+            hs[lo:hi] += (p * (1.0 - p)).T @ outer
     return np.concatenate([grads.ravel(), hs.ravel(), [float(n)]])
 
 
