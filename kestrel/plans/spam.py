@@ -7,7 +7,7 @@ null text counts as empty. Held-out evaluation splits them by ascending
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import is_blank, tokens
@@ -40,9 +40,18 @@ def inbox_messages(spark: SparkSession, tables_dir: str, *extra: str) -> DataFra
     return tc.with_tokens(distinct_inbox(read_inbox(spark, tables_dir), *extra))
 
 
-def holdout_split(labelled: DataFrame, percent: int = HOLDOUT_TRAIN_PERCENT):
-    """(train, held_out) by ascending msg_id; only the cutoff id reaches the driver."""
-    ranked = rank_by_keys(labelled.select("msg_id"), ["msg_id"])
+def labelled_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct labelled msg_ids, read without the message text."""
+    msgs = read_messages(spark, tables_dir)
+    return msgs.where(F.col("label").isNotNull()).select("msg_id").distinct()
+
+
+def holdout_split(labelled: DataFrame, ids: DataFrame | None = None, percent: int = HOLDOUT_TRAIN_PERCENT):
+    """(train, held_out) by ascending msg_id; only the cutoff id reaches the driver.
+
+    ``ids`` (the distinct labelled msg_ids) lets the ranking skip the text.
+    """
+    ranked = rank_by_keys(ids if ids is not None else labelled.select("msg_id"), ["msg_id"])
     in_train = ranked.train_condition(percent)
     return labelled.where(in_train), labelled.where(~in_train)
 
@@ -50,8 +59,14 @@ def holdout_split(labelled: DataFrame, percent: int = HOLDOUT_TRAIN_PERCENT):
 # ---------------------------------------------------------------- counts
 
 
+def labelled_id_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(msg_id, label)`` once per labelled message, read without the text."""
+    msgs = read_messages(spark, tables_dir)
+    return msgs.where(F.col("label").isNotNull()).select("msg_id", "label").distinct()
+
+
 def class_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tc.class_doc_counts(training_messages(spark, tables_dir))
+    return tc.class_doc_counts(labelled_id_labels(spark, tables_dir))
 
 
 def class_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +101,7 @@ def message_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_split_assignment(spark: SparkSession, tables_dir: str, percent: int = HOLDOUT_TRAIN_PERCENT) -> DataFrame:
-    labelled = labelled_messages(read_messages(spark, tables_dir)).select("msg_id", "label")
-    ranked = rank_by_keys(labelled, ["msg_id"], carry=["label"])
+    ranked = rank_by_keys(labelled_id_labels(spark, tables_dir), ["msg_id"], carry=["label"])
     cut = ranked.cutoff_size(percent)
     return ranked.positions.select(
         "msg_id", "label", "position", (F.col("position") <= F.lit(cut)).alias("train")
@@ -110,7 +124,10 @@ def _model(spark: SparkSession, tables_dir: str) -> bayes.NaiveBayesModel:
 
 
 def nb_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).priors()
+    """Each class's share of the labelled messages (K rows; the total is a window over them)."""
+    counts = tc.class_doc_counts(labelled_id_labels(spark, tables_dir))
+    total = F.sum("n_docs").over(Window.partitionBy(F.lit(0)))
+    return counts.select("label", (F.col("n_docs") / total).alias("prior"))
 
 
 def nb_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +248,7 @@ def nb_classify_one_text(
 
 def holdout_spam_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train smoothed Naive Bayes on the first 75% of labelled messages and predict the rest."""
-    train, held_out = holdout_split(training_messages(spark, tables_dir))
+    train, held_out = holdout_split(training_messages(spark, tables_dir), labelled_ids(spark, tables_dir))
     model = bayes.train(train)
     wide = bayes.score_wide(held_out, model, variants=("smoothed",))
     return bayes.predict(wide, model, "smoothed", keep=["label"])
@@ -249,7 +266,7 @@ def nb_variant_holdout_comparison(spark: SparkSession, tables_dir: str) -> DataF
 
     All three rules are scored from the same join and counted in one aggregate.
     """
-    train, held_out = holdout_split(training_messages(spark, tables_dir))
+    train, held_out = holdout_split(training_messages(spark, tables_dir), labelled_ids(spark, tables_dir))
     model = bayes.train(train)
     wide = bayes.score_wide(held_out, model)
     choices = wide.select(
@@ -275,7 +292,7 @@ def spam_classifier_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages it is at least as accurate as the word-presence rule, whose
     smoothing pushes messages full of new words to the smaller class.
     """
-    train, held_out = holdout_split(training_messages(spark, tables_dir))
+    train, held_out = holdout_split(training_messages(spark, tables_dir), labelled_ids(spark, tables_dir))
     return multinomial_bayes.predict(held_out, multinomial_bayes.train(train))
 
 
