@@ -57,18 +57,41 @@ def _z(features: list[str]) -> list[Column]:
     return [F.col(c).cast("double") for c in features] + [F.lit(1.0)]
 
 
+def _num(x: float) -> str:
+    """A double as an exact SQL literal."""
+    v = float(x)
+    if not np.isfinite(v):
+        raise ValueError("weights must be finite")
+    return f"({v!r}D)"
+
+
+def _z_columns(df: DataFrame, features: list[str], label: str) -> DataFrame:
+    """``z0 .. z{d}`` (features as doubles, then the constant 1) and ``y``.
+
+    The wide aggregates below are written as SQL expression strings: one call
+    per expression instead of one per operator keeps planning cheap when a pass
+    has about a hundred sums.
+    """
+    cols = [f"CAST(`{c}` AS DOUBLE) AS z{i}" for i, c in enumerate(features)]
+    cols.append(f"1.0D AS z{len(features)}")
+    cols.append(f"CAST(`{label}` AS DOUBLE) AS y")
+    return df.selectExpr(*cols)
+
+
+def _margin_sql(theta: np.ndarray) -> str:
+    return " + ".join(f"z{i} * {_num(t)}" for i, t in enumerate(theta))
+
+
 def moments(df: DataFrame, features: list[str], label: str) -> Moments:
     """One aggregate: all entries of mean(z z') (upper triangle), mean(z y) and mean(y^2)."""
-    z = _z(features)
-    y = F.col(label).cast("double")
-    k = len(z)
-    exprs = [F.count(F.lit(1)).alias("n")]
+    k = len(features) + 1
+    exprs = ["count(1) AS n"]
     for i in range(k):
         for j in range(i, k):
-            exprs.append(F.sum(z[i] * z[j]).alias(f"zz_{i}_{j}"))
-        exprs.append(F.sum(z[i] * y).alias(f"zy_{i}"))
-    exprs.append(F.sum(y * y).alias("yy"))
-    row = df.agg(*exprs).first()
+            exprs.append(f"sum(z{i} * z{j}) AS zz_{i}_{j}")
+        exprs.append(f"sum(z{i} * y) AS zy_{i}")
+    exprs.append("sum(y * y) AS yy")
+    row = _z_columns(df, features, label).selectExpr(*exprs).first()
     n = int(row["n"])
     if n == 0:
         raise ValueError("no training rows")
@@ -150,18 +173,17 @@ def linear_prediction(features: list[str], theta: np.ndarray) -> Column:
 
 def linear_gradient(df: DataFrame, features: list[str], label: str, theta: np.ndarray) -> np.ndarray:
     """(mean(r x_j) for each feature, mean(r)) at theta, in one aggregate."""
-    r = linear_residual(features, label, theta)
-    z = _z(features)
-    row = df.select(*[(r * zi).alias(f"g{i}") for i, zi in enumerate(z)]).agg(
-        *[F.avg(f"g{i}").alias(f"g{i}") for i in range(len(z))]
-    ).first()
-    return np.array([row[f"g{i}"] if row[f"g{i}"] is not None else float("nan") for i in range(len(z))])
+    k = len(features) + 1
+    base = _z_columns(df, features, label).selectExpr("*", f"{_margin_sql(theta)} - y AS r")
+    row = base.selectExpr(*[f"avg(r * z{i}) AS g{i}" for i in range(k)]).first()
+    return np.array([row[f"g{i}"] if row[f"g{i}"] is not None else float("nan") for i in range(k)])
 
 
 def mse_at(df: DataFrame, features: list[str], label: str, thetas: list[np.ndarray]) -> list[float]:
     """Training mean squared error at several weight vectors, in one aggregate."""
-    row = df.agg(
-        *[F.avg(F.pow(linear_residual(features, label, th), 2)).alias(f"m{i}") for i, th in enumerate(thetas)]
+    base = _z_columns(df, features, label)
+    row = base.selectExpr(
+        *[f"avg(pow({_margin_sql(th)} - y, 2)) AS m{i}" for i, th in enumerate(thetas)]
     ).first()
     return [row[f"m{i}"] for i in range(len(thetas))]
 
@@ -178,32 +200,30 @@ def logistic_probability(features: list[str], theta: np.ndarray) -> Column:
 
 
 def logistic_gradient(df: DataFrame, features: list[str], label: str, theta: np.ndarray) -> np.ndarray:
-    r = logistic_probability(features, theta) - F.col(label).cast("double")
-    z = _z(features)
-    row = df.select(*[(r * zi).alias(f"g{i}") for i, zi in enumerate(z)]).agg(
-        *[F.avg(f"g{i}").alias(f"g{i}") for i in range(len(z))]
-    ).first()
-    return np.array([row[f"g{i}"] if row[f"g{i}"] is not None else float("nan") for i in range(len(z))])
+    k = len(features) + 1
+    base = _z_columns(df, features, label).selectExpr(
+        "*", f"1.0D / (1.0D + exp(-({_margin_sql(theta)}))) - y AS r"
+    )
+    row = base.selectExpr(*[f"avg(r * z{i}) AS g{i}" for i in range(k)]).first()
+    return np.array([row[f"g{i}"] if row[f"g{i}"] is not None else float("nan") for i in range(k)])
 
 
 def _logistic_pass(df: DataFrame, features: list[str], label: str, theta: np.ndarray):
     """Mean log-loss, gradient and Hessian at theta from one aggregate."""
-    z = _z(features)
-    k = len(z)
-    s = logistic_margin(features, theta)
-    y = F.col(label).cast("double")
-    h = F.lit(1.0) / (F.lit(1.0) + F.exp(-s))
+    k = len(features) + 1
+    with_margin = _z_columns(df, features, label).selectExpr("*", f"{_margin_sql(theta)} AS s")
     # log(1 + exp(-|s|)) + max(s, 0) - y s  is the log-loss written without overflow.
-    loss = F.log1p(F.exp(-F.abs(s))) + F.greatest(s, F.lit(0.0)) - y * s
-    cols = [loss.alias("loss"), (h - y).alias("r"), (h * (F.lit(1.0) - h)).alias("w")] + [
-        zi.alias(f"z{i}") for i, zi in enumerate(z)
-    ]
-    exprs = [F.count(F.lit(1)).alias("n"), F.sum("loss").alias("loss")]
+    base = with_margin.selectExpr(
+        "*",
+        "log1p(exp(-abs(s))) + greatest(s, 0.0D) - y * s AS loss",
+        "1.0D / (1.0D + exp(-s)) AS h",
+    ).selectExpr("*", "h - y AS r", "h * (1.0D - h) AS w")
+    exprs = ["count(1) AS n", "sum(loss) AS loss"]
     for i in range(k):
-        exprs.append(F.sum(F.col("r") * F.col(f"z{i}")).alias(f"g{i}"))
+        exprs.append(f"sum(r * z{i}) AS g{i}")
         for j in range(i, k):
-            exprs.append(F.sum(F.col("w") * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"h{i}_{j}"))
-    row = df.select(*cols).agg(*exprs).first()
+            exprs.append(f"sum(w * z{i} * z{j}) AS h{i}_{j}")
+    row = base.selectExpr(*exprs).first()
     n = row["n"]
     if not n:
         raise ValueError("no training rows")

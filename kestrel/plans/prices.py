@@ -24,7 +24,7 @@ from kestrel.operators.iterates import IterateStore
 from kestrel.operators.metrics import confusion_counts, mean_squared_error, with_rates
 from kestrel.operators.ordering import key_at_most, rank_by_keys
 from kestrel.operators.trajectory import logistic_descent
-from kestrel.session import scratch_path
+from kestrel.session import scratch_path, spread
 from kestrel.sources.price_lines import (
     FIELD_COLUMNS,
     REASONS,
@@ -269,7 +269,7 @@ def fit_logistic_optimum(spark: SparkSession, train: DataFrame) -> np.ndarray:
     saved = store.latest(0)
     if saved is not None:
         return saved[1]
-    cached = train.persist()
+    cached = spread(train.select(*LOGISTIC_FEATURES, LOGISTIC_LABEL)).persist()
     try:
         theta = rg.logistic_optimum(cached, LOGISTIC_FEATURES, LOGISTIC_LABEL)
     finally:
