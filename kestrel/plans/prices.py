@@ -269,7 +269,7 @@ def fit_logistic_optimum(spark: SparkSession, train: DataFrame) -> np.ndarray:
     saved = store.latest(0)
     if saved is not None:
         return saved[1]
-    cached = spread(train.select(*LOGISTIC_FEATURES, LOGISTIC_LABEL)).persist()
+    cached = train.select(*LOGISTIC_FEATURES, LOGISTIC_LABEL).persist()
     try:
         theta = rg.logistic_optimum(cached, LOGISTIC_FEATURES, LOGISTIC_LABEL)
     finally:
