@@ -117,14 +117,26 @@ class NaiveBayesModel:
 
 
 def train(train_messages: DataFrame) -> NaiveBayesModel:
-    """Count model from ``(msg_id, label, tokens)`` with one row per message."""
+    """Count model from ``(msg_id, label, tokens)`` with one row per message.
+
+    Besides the long word table, the per-word pivot used for scoring is counted
+    straight from the messages' distinct tokens, so scoring needs one shuffle of
+    the vocabulary instead of two.
+    """
     classes = class_stats(train_messages)
     words = class_doc_freq(train_messages)
     stats = sorted(
         (ClassStat(int(r["label"]), int(r["n_docs"]), int(r["n_tokens"])) for r in classes.collect()),
         key=lambda s: s.label,
     )
-    return NaiveBayesModel(classes=classes, words=words, stats=stats)
+    present = train_messages.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
+    pivot = present.groupBy("token").agg(
+        *[
+            F.sum(F.when(F.col("label") == F.lit(s.label), F.lit(1))).cast("long").alias(f"df_{i}")
+            for i, s in enumerate(stats)
+        ]
+    )
+    return NaiveBayesModel(classes=classes, words=words, stats=stats, pivot=pivot)
 
 
 def from_tables(classes: DataFrame, words: DataFrame) -> NaiveBayesModel:
