@@ -180,8 +180,9 @@ def _py_records(payload):
     return out
 
 
-def test_json_load_matches_python_parser(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_load_matches_python_parser(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     raw = spark.read.parquet(f"{tables}/student_json.parquet").collect()
     want = set()
     for r in raw:
@@ -191,8 +192,9 @@ def test_json_load_matches_python_parser(spark, data_root):
     assert got == want
 
 
-def test_upsert_and_reconcile_match_python(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upsert_and_reconcile_match_python(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     raw = sorted(spark.read.parquet(f"{tables}/student_json.parquet").collect(), key=lambda r: (r["received_at"], r["batch_id"]))
     base = {r["id"]: {"firstName": r["firstName"], "lastName": r["lastName"], "age": r["age"]}
             for r in spark.read.parquet(f"{tables}/students.parquet").collect()}
