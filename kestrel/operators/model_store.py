@@ -5,13 +5,16 @@ Layout under the store's folder::
     log/                      one row per committed version
     data/<uuid>/classes       label, n_docs, n_tokens        (full table)
     data/<uuid>/words         label, token, doc_freq         (full table)
-    data/<uuid>/ids           msg_id                         (ids added by that version)
+    data/<uuid>/ids           msg_id                         (ids added by that version,
+                                                              or all ids after a compaction)
 
 A merge writes a complete new version into a fresh folder and only then
 appends its row to ``log``; a failed merge leaves an unreferenced folder and the
 previous version stays current. Message ids already counted are remembered, so
 merging the same batch again adds nothing, and a streaming micro-batch that is
-replayed after a restart (same ``batch_id``) is skipped.
+replayed after a restart (same ``batch_id``) is skipped. :meth:`CountModelStore.compact`
+rewrites the remembered ids into one table, so reading them does not mean
+listing one folder per merge.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import bayes
 from kestrel.operators.text_counts import class_doc_freq, class_stats, with_tokens
 
-LOG_SCHEMA = "version long, data string, batch_id long"
+LOG_SCHEMA = "version long, data string, batch_id long, ids_complete boolean"
 
 
 class CountModelStore:
@@ -63,7 +66,9 @@ class CountModelStore:
         return self.spark.read.parquet(f"{self.path}/data/{cur['data']}/words")
 
     def ids(self) -> DataFrame:
-        paths = [f"{self.path}/data/{r['data']}/ids" for r in self._log()]
+        log = self._log()
+        start = max((i for i, r in enumerate(log) if r["ids_complete"]), default=0)
+        paths = [f"{self.path}/data/{r['data']}/ids" for r in log[start:]]
         if not paths:
             return self.spark.createDataFrame([], "msg_id bigint")
         return self.spark.read.schema("msg_id bigint").parquet(*paths)
@@ -116,8 +121,24 @@ class CountModelStore:
             "label", F.col("n_docs").cast("long"), F.col("n_tokens").cast("long")
         ).write.parquet(f"{out}/classes")
         new_words.select("label", "token", F.col("doc_freq").cast("long")).write.parquet(f"{out}/words")
-        version = 1 if cur is None else cur["version"] + 1
-        self.spark.createDataFrame([(version, data, batch_id)], LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.path}/log")
+        self._append_log(cur, data, batch_id, ids_complete=False)
         return True
+
+    def compact(self) -> None:
+        """Write a new version whose id table holds every remembered id."""
+        cur = self.current()
+        if cur is None:
+            return
+        data = uuid.uuid4().hex
+        out = f"{self.path}/data/{data}"
+        self.ids().write.parquet(f"{out}/ids")
+        self.classes().write.parquet(f"{out}/classes")
+        self.words().write.parquet(f"{out}/words")
+        self._append_log(cur, data, None, ids_complete=True)
+
+    def _append_log(self, cur, data: str, batch_id: int | None, ids_complete: bool) -> None:
+        version = 1 if cur is None else cur["version"] + 1
+        row = [(version, data, batch_id, ids_complete)]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/log"
+        )

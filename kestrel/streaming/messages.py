@@ -19,12 +19,17 @@ def model_counts_stream(
     store_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
+    compact_every: int = 50,
 ) -> DataFrame:
-    """Merge arriving messages into the stored counts; returns ``(label, token, doc_freq, n_docs, n_tokens)``."""
+    """Merge arriving messages into the stored counts; returns ``(label, token, doc_freq, n_docs, n_tokens)``.
+
+    Every ``compact_every`` micro-batches the remembered ids are compacted.
+    """
     store = CountModelStore(spark, store_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id=batch_id)
+        if store.merge(batch, batch_id=batch_id) and (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     stream = read_stream(spark, source, MESSAGES_SCHEMA, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)

@@ -29,3 +29,16 @@ def test_merge_equals_full_count_and_repeats_add_nothing(spark):
     assert _rows(parts) == _rows(full)
     classes = sorted(tuple(r) for r in full.classes().collect())
     assert classes == [(0, 2, 5), (1, 2, 2)]
+
+
+def test_compaction_keeps_model_and_memory(spark):
+    df = spark.createDataFrame(ROWS, "msg_id long, text string, label long")
+    store = CountModelStore(spark, scratch_path(spark, "test_store_compact"))
+    store.merge(df.where("msg_id <= 2"), batch_id=0)
+    store.merge(df.where("msg_id > 2"), batch_id=1)
+    before = _rows(store)
+    store.compact()
+    assert _rows(store) == before
+    assert sorted(r["msg_id"] for r in store.ids().collect()) == [1, 2, 3, 5]
+    store.merge(df, batch_id=2)
+    assert _rows(store) == before
