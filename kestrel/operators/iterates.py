@@ -41,5 +41,11 @@ class IterateStore:
         return int(rows[0]["step"]), np.array(rows[0]["theta"], dtype=np.float64)
 
     def save(self, step: int, theta: np.ndarray) -> None:
-        row = [(int(step), [float(v) for v in theta])]
-        self.spark.createDataFrame(row, SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self.save_many([(step, theta)])
+
+    def save_many(self, iterates: list[tuple[int, np.ndarray]]) -> None:
+        """Append several ``(step, theta)`` iterates in one small write."""
+        if not iterates:
+            return
+        rows = [(int(step), [float(v) for v in theta]) for step, theta in iterates]
+        self.spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(self.path)

@@ -208,6 +208,17 @@ def logistic_gradient(df: DataFrame, features: list[str], label: str, theta: np.
     return np.array([row[f"g{i}"] if row[f"g{i}"] is not None else float("nan") for i in range(k)])
 
 
+def logistic_loss_at(df: DataFrame, features: list[str], label: str, thetas: list[np.ndarray]) -> list[float]:
+    """Mean log-loss at several weight vectors, in one aggregate."""
+    base = _z_columns(df, features, label)
+    exprs = []
+    for i, th in enumerate(thetas):
+        s = f"({_margin_sql(th)})"
+        exprs.append(f"avg(log1p(exp(-abs({s}))) + greatest({s}, 0.0D) - y * {s}) AS l{i}")
+    row = base.selectExpr(*exprs).first()
+    return [row[f"l{i}"] for i in range(len(thetas))]
+
+
 def _logistic_pass(df: DataFrame, features: list[str], label: str, theta: np.ndarray):
     """Mean log-loss, gradient and Hessian at theta from one aggregate."""
     k = len(features) + 1

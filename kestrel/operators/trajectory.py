@@ -22,8 +22,9 @@ steps as one system of equations (a parallel-in-time Newton iteration):
 Only (W x (d+1))-sized arrays travel: the guessed iterates go out as a
 broadcast and the per-task gradient sums are combined with a tree reduction.
 The training rows stay in executor memory as NumPy blocks for the whole fit;
-they are rebuilt from their lineage if an executor is lost. The iterate at the
-end of every window is saved, so a stopped fit resumes from the last window.
+they are rebuilt from their lineage if an executor is lost. Iterates are saved
+about every 10,000 steps (at the given marks when there are any) and at the
+end, so a stopped fit resumes from the last save.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ from kestrel.session import spread
 
 CHUNK_ELEMENTS = 262_144
 ROWS_PER_SLICE = 4_096
+# Without marks, an iterate is saved about every this many steps (and at the end).
+SAVE_EVERY_STEPS = 10_000
 
 # The per-task functions below are shipped to executors by value, so the fit
 # works on a cluster where this package is installed on the driver only.
@@ -160,18 +163,27 @@ def logistic_descent(
     anchor_every: int = 50,
     tolerance: float = 1e-11,
     max_sweeps: int = 60,
+    marks: list[int] | None = None,
+    at_marks: dict[int, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Weights after exactly ``steps`` logistic gradient steps from zero (intercept last).
 
     The window starts at ``window`` steps and doubles (up to ``max_window``)
-    while windows settle within four sweeps.
+    while windows settle within four sweeps. The iterates at the step counts in
+    ``marks`` are taken from the converged windows, saved and put into
+    ``at_marks``.
     """
     k = len(features) + 1
+    wanted = sorted({m for m in (marks or []) if 0 <= m <= steps})
     done, theta = 0, np.zeros(k)
     if store is not None:
         saved = store.latest(steps)
         if saved is not None:
             done, theta = saved
+    if at_marks is not None and 0 in wanted:
+        at_marks[0] = np.zeros(k)
+    if at_marks is not None and done in wanted:
+        at_marks[done] = theta.copy()
     if done >= steps:
         return theta
     evaluate = _Evaluator(df, features, label)
@@ -202,15 +214,23 @@ def logistic_descent(
             else:
                 raise ValueError("the step trajectory did not settle; try a smaller window")
             theta = guess[-1].copy()
+            # The converged window holds the exact iterate of every step in it.
+            reached = [(m, guess[m - done - 1].copy()) for m in wanted if done < m <= done + length]
             done += length
+            if at_marks is not None:
+                at_marks.update(dict(reached))
+            if store is not None:
+                if done == steps and all(m != done for m, _ in reached):
+                    reached.append((done, theta.copy()))
+                elif not wanted and done % SAVE_EVERY_STEPS < length:
+                    reached.append((done, theta.copy()))
+                store.save_many(reached)
             # Early steps move fast and need short windows; later ones settle in a
             # few sweeps even over long windows.
             if sweeps <= 4:
                 window = min(max_window, window * 2)
             elif sweeps > 8:
                 window = max(anchor_every, window // 2)
-            if store is not None:
-                store.save(done, theta)
     finally:
         evaluate.close()
     return theta

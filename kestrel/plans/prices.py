@@ -44,6 +44,7 @@ STEP = 0.001
 LINEAR_STEPS = 1_000_000
 LOGISTIC_STEPS = 100_000
 TRACE_EVERY = 100_000
+LOGISTIC_MARK_EVERY = 10_000
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
@@ -219,7 +220,34 @@ def fit_logistic(spark: SparkSession, train: DataFrame, steps: int = LOGISTIC_ST
     """Weights after ``steps`` exact logistic descent steps, resumable through the iterate store."""
     fingerprint = rg.moments(train, LOGISTIC_FEATURES, LOGISTIC_LABEL).fingerprint()
     store = IterateStore(spark, f"logistic-{fingerprint}-{step!r}")
-    return logistic_descent(train, LOGISTIC_FEATURES, LOGISTIC_LABEL, steps, step, store=store)
+    marks = list(range(0, steps + 1, LOGISTIC_MARK_EVERY))
+    return logistic_descent(train, LOGISTIC_FEATURES, LOGISTIC_LABEL, steps, step, store=store, marks=marks)
+
+
+def logistic_fit_loss_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training mean log-loss of the 100,000-step logistic fit every 10,000 steps.
+
+    The fit ends a window, and saves its iterate, at each of those marks, so the
+    trace reads exact iterates; the losses at all marks come from one aggregate.
+    """
+    split = _split(spark, tables_dir, LOGISTIC_PERCENT)
+    fit_logistic(spark, split.train)
+    fingerprint = rg.moments(split.train, LOGISTIC_FEATURES, LOGISTIC_LABEL).fingerprint()
+    store = IterateStore(spark, f"logistic-{fingerprint}-{STEP!r}")
+    marks = list(range(0, LOGISTIC_STEPS + 1, LOGISTIC_MARK_EVERY))
+    at_marks = {0: np.zeros(len(LOGISTIC_FEATURES) + 1)}
+    for mark in marks[1:]:
+        saved = store.latest(mark)
+        if saved is not None and saved[0] == mark:
+            at_marks[mark] = saved[1]
+    if len(at_marks) < len(marks):
+        # Iterates saved by a run with other window ends: redo the descent once.
+        logistic_descent(
+            split.train, LOGISTIC_FEATURES, LOGISTIC_LABEL, LOGISTIC_STEPS, STEP,
+            marks=marks, at_marks=at_marks,
+        )
+    losses = rg.logistic_loss_at(split.train, LOGISTIC_FEATURES, LOGISTIC_LABEL, [at_marks[m] for m in marks])
+    return spark.createDataFrame(list(zip(marks, losses)), "step bigint, train_log_loss double")
 
 
 def logistic_gradient(spark: SparkSession, tables_dir: str, weights: list[float] | None = None, intercept: float = 0.0) -> DataFrame:

@@ -233,3 +233,25 @@ def test_learned_spam_classifier_beats_smoothed_rule(spark, data_root, scale):
     assert set(got) == set(truth)
     accuracy = sum(got[k] == truth[k] for k in truth) / len(truth)
     assert accuracy >= baseline - 0.01
+
+
+def test_logistic_loss_trace_matches_step_loop(spark, tables, lines):
+    values, _ = lines
+    n = len(values) * 75 // 100
+    cols = list(range(10)) + [11]
+    x = np.hstack([values[:n, cols], np.ones((n, 1))])
+    y = values[:n, 10]
+    theta = np.zeros(12)
+    want = {}
+    for step in range(100_001):
+        if step % 10_000 == 0:
+            s = x @ theta
+            want[step] = float(np.mean(np.log1p(np.exp(-np.abs(s))) + np.maximum(s, 0) - y * s))
+        if step == 100_000:
+            break
+        h = 1 / (1 + np.exp(-s if step % 10_000 == 0 else -(x @ theta)))
+        theta = theta - 0.001 * ((h - y) @ x) / n
+    got = {r["step"]: r["train_log_loss"] for r in prices.logistic_fit_loss_trace(spark, tables).collect()}
+    assert sorted(got) == sorted(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-9)
