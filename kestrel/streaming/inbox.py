@@ -14,7 +14,9 @@ words against the stored table.
   dropped: each micro-batch merges its counts into a new version of the table.
 * :func:`spam_rate_watermarked_stream` reports hourly spam rates that become
   final once the event-time watermark passes the end of the hour; messages
-  later than the allowance are dropped. Scoring, de-duplication and both
+  later than the allowance are dropped. As in Spark's own semantics, a message
+  counts as late when it is older than the watermark reached by the previous
+  micro-batch. Scoring, de-duplication and both
   aggregations run inside the streaming plan, and results go to a file sink
   with exactly-once output.
 """
