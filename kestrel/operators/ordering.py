@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,12 +85,16 @@ def rank_by_keys(
     spark = df.sparkSession
     checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    staged = (
         df.select(*keys, *carry)
         .repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # The checkpoint file is written from the persisted copy instead of running
+    # the range shuffle and sort a second time.
+    ranged = staged.checkpoint(eager=True)
+    staged.unpersist()
     pid = F.spark_partition_id()
     counts = dict(ranged.groupBy(pid.alias("pid")).count().collect())
     n_parts = max(counts) + 1 if counts else 0
