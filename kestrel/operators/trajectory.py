@@ -6,7 +6,8 @@ hours of scheduling alone. Instead the steps are solved in windows of ``W``
 steps as one system of equations (a parallel-in-time Newton iteration):
 
 1. Guess the window's iterates from a local quadratic model at its start
-   (gradient and Hessian from one pass).
+   (gradient and Hessian from one pass), then refine the guess with two cheap
+   passes that evaluate exact gradients at every tenth guessed iterate only.
 2. In one distributed pass, evaluate the exact gradient at *every* guessed
    iterate of the window (and the Hessian at every ``anchor_every``-th one).
    Each task multiplies its rows by the whole window of weight vectors, so the
@@ -132,25 +133,44 @@ class _Evaluator:
         self.blocks.unpersist()
 
 
-def _relax(start, old, grads, hs, anchors, step):
-    """One corrected pass of the recurrence over a window; returns the new iterates."""
+def _relax(start, old, grads, hs, anchors, step, expansion=None):
+    """One corrected pass of the recurrence over a window; returns the new iterates.
+
+    ``grads[t]`` is the gradient at the point ``expansion[t]`` (by default the
+    guessed iterate t: ``start`` for t = 0, else ``old[t - 1]``) and is corrected
+    to first order for the distance to the new iterate.
+    """
     length, k = old.shape
     new = np.empty_like(old)
     cur = start.copy()
-    cur_old = start
     a = 0
     h = hs[0]
     for t in range(length):
         if a + 1 < len(anchors) and t >= anchors[a + 1]:
             a += 1
             h = hs[a]
-        nxt = cur - step * (grads[t] + h @ (cur - cur_old))
+        if expansion is not None:
+            base = expansion[t]
+        else:
+            base = start if t == 0 else old[t - 1]
+        nxt = cur - step * (grads[t] + h @ (cur - base))
         new[t] = nxt
         cur = nxt
-        cur_old = old[t]
     return new
 
 
+def _coarse_sweep(evaluate, theta, guess, anchors, step, stride):
+    """A cheap pass: exact gradients at every ``stride``-th guessed iterate only."""
+    length = guess.shape[0]
+    points = np.vstack([theta[None, :], guess[:-1]])
+    picked = np.arange(0, length, stride)
+    nearest = (np.arange(length) // stride) * stride
+    sub_anchors = np.searchsorted(picked, anchors)
+    grads, hs = evaluate(points[picked], sub_anchors)
+    index = np.searchsorted(picked, nearest)
+    return _relax(theta, guess, grads[index], hs, anchors, step, expansion=points[nearest])
+
+
 def logistic_descent(
     df: DataFrame,
     features: list[str],
@@ -165,6 +185,7 @@ def logistic_descent(
     max_sweeps: int = 60,
     marks: list[int] | None = None,
     at_marks: dict[int, np.ndarray] | None = None,
+    coarse_stride: int = 10,
 ) -> np.ndarray:
     """Weights after exactly ``steps`` logistic gradient steps from zero (intercept last).
 
@@ -194,6 +215,9 @@ def logistic_descent(
             g0, h0 = evaluate(theta[None, :], np.array([0]))
             constant = np.repeat(theta[None, :], length, axis=0)
             guess = _relax(theta, constant, np.repeat(g0, length, axis=0), h0, np.array([0]), step)
+            if length >= 20 * coarse_stride:
+                for _ in range(2):
+                    guess = _coarse_sweep(evaluate, theta, guess, anchors, step, coarse_stride)
             previous = None
             for sweeps in range(1, max_sweeps + 1):
                 points = np.vstack([theta[None, :], guess[:-1]])
