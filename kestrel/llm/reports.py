@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import piece_bpe, quality_rules, url_reputation
+from kestrel.llm import ngram_join, piece_bpe, quality_rules, url_reputation
 from kestrel.session import checkpoint_dir, table_path
 
 #: Page addresses end in the number of the document that the page shows.
@@ -35,3 +35,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     numbered = pages.select("url", F.regexp_extract("url", DOCUMENT_IN_URL, 1).cast("long").alias("doc_id"))
     return url_reputation.judge_urls(pages, numbered.join(labels, "doc_id"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-equal documents and number of links, for every document."""
+    return ngram_join.link_documents(_table(spark, tables_dir, "documents"))
