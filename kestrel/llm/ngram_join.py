@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.words import hashes_of, words_of
+from kestrel.llm.words import A_WORD, hashes_of, words_of
 from kestrel.session import checkpoint_dir
 
 #: Different texts compared at once; a larger group is cut into blocks of about this many.
@@ -83,8 +83,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, bands: int, rows: int) -
 
 def _hashed_words(docs: DataFrame) -> DataFrame:
     """``key`` (hash of the text) and word hashes of each document that has a word."""
-    words = docs.select(F.xxhash64("text").alias("key"), hashes_of(words_of(F.col("text"))).alias("words"))
-    return words.where(F.size("words") > 0)
+    return docs.where(F.col("text").rlike(A_WORD)).select(F.xxhash64("text").alias("key"), hashes_of(words_of(F.col("text"))).alias("words"))
 
 
 def _bands(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
@@ -160,7 +159,7 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, reca
     doc_id keeps its row and never names a class that has other ids.
     """
     checkpoint_dir(docs.sparkSession)
-    keyed = docs.select("doc_id", F.when(F.size(words_of(F.col("text"))) > 0, F.xxhash64("text")).alias("key"))
+    keyed = docs.select("doc_id", F.when(F.col("text").rlike(A_WORD), F.xxhash64("text")).alias("key"))
     texts = keyed.where("key is not null").groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")).checkpoint()
 
     members = _bands(docs, size, *band_plan(similarity, recall))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import ngram_join, piece_bpe, quality_rules, url_reputation
+from kestrel.llm import decontamination, ngram_join, piece_bpe, quality_rules, url_reputation
 from kestrel.session import checkpoint_dir, table_path
 
 #: Page addresses end in the number of the document that the page shows.
@@ -40,3 +40,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-equal documents and number of links, for every document."""
     return ngram_join.link_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the similarity of the best window."""
+    return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANK = r"[\x20\x09-\x0D]"
+#: Matches texts that have a word.
+A_WORD = r"[^\x20\x09-\x0D]"
 
 
 def words_of(text: Column) -> Column:
@@ -18,10 +20,16 @@ def hashes_of(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def shingles_of(hashes: Column, size: int) -> Column:
-    """64-bit hash of each run of ``size`` words, from the words' hashes.
+def with_shingles(df: DataFrame, size: int, name: str = "shingles") -> DataFrame:
+    """Replace ``text`` by the 64-bit hashes of its runs of ``size`` words, as an array column.
 
-    A text with fewer words has no shingle.
+    A text with fewer words has no shingle. The word hashes are a column of their own on the
+    way, as an expression used within a lambda would be evaluated anew for each element.
     """
+    hashes = F.col("word_hashes")
     starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (size - 1), F.lit(0)))
-    return F.transform(starts, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, size))))
+    return (
+        df.withColumn("word_hashes", hashes_of(words_of(F.col("text"))))
+        .withColumn(name, F.transform(starts, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, size)))))
+        .drop("text", "word_hashes")
+    )
