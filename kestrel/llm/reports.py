@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import decontamination, ngram_join, piece_bpe, quality_rules, url_reputation
+from kestrel.llm import decontamination, ngram_join, personal_data, piece_bpe, quality_rules, url_reputation
 from kestrel.session import checkpoint_dir, table_path
 
 #: Page addresses end in the number of the document that the page shows.
@@ -45,3 +45,14 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, with the similarity of the best window."""
     return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("identifiers", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "row.doc_id", *map(count, personal_data.PATTERNS),
+        F.sha2(personal_data.span_list(F.col("identifiers")), 256).alias("base_sha256"),
+        personal_data.span_list(F.concat("identifiers", "terms")).alias("spans"),
+    )
