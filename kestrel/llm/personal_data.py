@@ -67,7 +67,8 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
     Places count code points; the end is exclusive. Null texts have no span.
     """
     matched = texts.withColumns({f"found_{k}": F.coalesce(F.regexp_extract_all("text", F.lit(p), F.lit(0)), F.array().cast("array<string>")) for k, p in PATTERNS.items()})
-    spans = [F.filter(_located(F.col("text"), F.col(f"found_{k}"), p, k), lambda s, k=k: CHECKS[k](s["value"])) for k, p in PATTERNS.items()]
+    checked = lambda spans, check: F.filter(spans, lambda s: check(s["value"]))
+    spans = [checked(_located(F.col("text"), F.col(f"found_{k}"), p, k), CHECKS[k]) for k, p in PATTERNS.items()]
     return matched.withColumn("identifiers", F.concat(*spans)).drop(*(f"found_{k}" for k in PATTERNS))
 
 
