@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import decontamination, ngram_join, personal_data, piece_bpe, quality_rules, url_reputation
+from kestrel.llm import decontamination, main_text, ngram_join, ordinal_quality, personal_data, piece_bpe, quality_rules, repeated_passages, url_reputation
 from kestrel.session import checkpoint_dir, table_path
 
 #: Page addresses end in the number of the document that the page shows.
@@ -56,3 +56,20 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.span_list(F.col("identifiers")), 256).alias("base_sha256"),
         personal_data.span_list(F.concat("identifiers", "terms")).alias("spans"),
     )
+
+
+def repeated_passages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with passages that stand elsewhere too, and what to remove."""
+    return repeated_passages.find_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; good ones are kept."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return ordinal_quality.grade_documents(docs, ordinal_quality.train(docs, labels.select("doc_id", grade.alias("grade"))), least_grade=2)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
