@@ -159,6 +159,12 @@ def judge_profiles(profiles: DataFrame, references: dict, limits: DivergenceLimi
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules, with all their columns, judged by their own languages."""
+    """The documents that pass the rules, with all their columns, judged by their own languages.
+
+    Kept rows pass through a generator: a plain filter on ``kept`` would be pushed below the
+    profile, and evaluate its arrays anew for each of their elements.
+    """
     profiles = profile_documents(docs)
-    return judge_profiles(profiles, language_references(profiles)).where("kept").select("row.*")
+    judged = judge_profiles(profiles, language_references(profiles))
+    kept = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return kept.where("row is not null").select("row.*")
