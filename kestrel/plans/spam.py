@@ -27,7 +27,7 @@ from kestrel.sources.messages import (
 HOLDOUT_TRAIN_PERCENT = 75
 
 # The query text of the single-message smoothing example.
-DEFAULT_QUERY_TEXT = "Are you pay too much ? Click now !"
+DEFAULT_QUERY_TEXT = "Your parcel is waiting , confirm the address today !"
 
 
 def training_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

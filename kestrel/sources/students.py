@@ -45,9 +45,21 @@ def _json_age(record: Column) -> Column:
     )
 
 
+def _is_one_value(payload: Column) -> Column:
+    """Whether the payload is a single JSON value with nothing after it.
+
+    The parser stops at the end of the first value. So the payload is put inside an object
+    and inside an array, each with a mark behind it: no other text leaves both marks in place.
+    """
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), payload, F.lit(',"end":true}')))
+    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]')))
+    ends = F.try_variant_get(in_object, "$.end", "boolean") & (F.try_variant_get(in_array, "$[1]", "string") == "end")
+    return F.coalesce(ends, F.lit(False))
+
+
 def parsed_payloads(student_json: DataFrame) -> DataFrame:
     """Adds ``doc``: the payload as VARIANT, null for null or invalid JSON."""
-    return student_json.withColumn("doc", F.try_parse_json("payload"))
+    return student_json.withColumn("doc", F.when(_is_one_value(F.col("payload")), F.try_parse_json("payload")))
 
 
 def json_quarantine(student_json: DataFrame) -> DataFrame:

@@ -60,3 +60,12 @@ def test_typed_students_keep_values(spark):
     rows = [(1, " Ana ", None, 0), (2, "BO", "x", None)]
     df = spark.createDataFrame(rows, "id long, firstName string, lastName string, age long")
     assert [tuple(r) for r in typed_students(df).orderBy("id").collect()] == [(1, 0, " Ana ", None), (2, None, "BO", "x")]
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    good = '[{"id":"1"}]'
+    # made-up broken payloads
+    broken = [f"{good} trailing", f"{good}]", f"{good}}}", f"{good}, 2", f'{good},"x":1', f'{good},"end":true}} x', f'{good},"end"] x', good[:-1]]
+    batches = spark.createDataFrame([(i, None, p) for i, p in enumerate([good, f" \n{good}\n", *broken])], "batch_id long, received_at timestamp, payload string")
+    assert {r["batch_id"] for r in json_records(batches).collect()} == {0, 1}
+    assert {r["batch_id"] for r in json_quarantine(batches).collect()} == set(range(2, 2 + len(broken)))
