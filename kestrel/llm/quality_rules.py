@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.llm.words import BLANK, hashes_of, words_of
+from kestrel.session import checkpoint_dir
 
 #: The most common words by language, most common first.
 COMMON_WORDS = {
@@ -161,10 +162,9 @@ def judge_profiles(profiles: DataFrame, references: dict, limits: DivergenceLimi
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, with all their columns, judged by their own languages.
 
-    Kept rows pass through a generator: a plain filter on ``kept`` would be pushed below the
-    profile, and evaluate its arrays anew for each of their elements.
+    The profiles are checkpointed with their rows, as the languages' averages and the verdicts
+    both need them.
     """
-    profiles = profile_documents(docs)
-    judged = judge_profiles(profiles, language_references(profiles))
-    kept = judged.select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
-    return kept.where("row is not null").select("row.*")
+    checkpoint_dir(docs.sparkSession)
+    profiles = profile_documents(docs).checkpoint()
+    return judge_profiles(profiles, language_references(profiles)).where("kept").select("row.*")
