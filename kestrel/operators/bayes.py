@@ -77,7 +77,7 @@ class NaiveBayesModel:
 
     def likelihoods(self) -> DataFrame:
         """``(label, token, likelihood)`` with likelihood = df / n_k for words seen in the class."""
-        return self.words.join(self.classes.select("label", "n_docs"), "label").select(
+        return self.words.join(F.broadcast(self.classes.select("label", "n_docs")), "label").select(
             "label", "token", (F.col("doc_freq") / F.col("n_docs")).alias("likelihood")
         )
 

@@ -9,14 +9,27 @@ its last save, and re-running a finished fit costs one read.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.session import checkpoint_dir
 
 SCHEMA = "step long, theta array<double>"
 
 
+def rows_key(df: DataFrame, columns: list[str]) -> str:
+    """Key of the rows in ``columns``: the same in any order and partitioning.
+
+    Built from the row count and exact sums of two hashes of each row, so repeated rows count.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)")) for seed in (1, 2)]
+    found = df.agg(F.count(F.lit(1)), *sums).first()
+    return hashlib.sha256(repr((columns, *map(str, found))).encode()).hexdigest()[:32]
+
+
 class IterateStore:
     def __init__(self, spark: SparkSession, key: str, root: str | None = None):
         self.spark = spark

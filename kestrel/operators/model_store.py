@@ -3,18 +3,15 @@
 Layout under the store's folder::
 
     log/                      one row per committed version
-    data/<uuid>/classes       label, n_docs, n_tokens        (full table)
-    data/<uuid>/words         label, token, doc_freq         (full table)
-    data/<uuid>/ids           msg_id                         (ids added by that version,
-                                                              or all ids after a compaction)
-
-A merge writes a complete new version into a fresh folder and only then
-appends its row to ``log``; a failed merge leaves an unreferenced folder and the
-previous version stays current. Message ids already counted are remembered, so
-merging the same batch again adds nothing, and a streaming micro-batch that is
-replayed after a restart (same ``batch_id``) is skipped. :meth:`CountModelStore.compact`
-rewrites the remembered ids into one table, so reading them does not mean
-listing one folder per merge.
+    data/<uuid>/classes       label, n_docs, n_tokens        (added by that version)
+    data/<uuid>/words         label, token, doc_freq         (added by that version)
+    data/<uuid>/ids           msg_id                         (added by that version)
+
+A merge writes only what it adds, into a fresh folder, and then appends its row to
+``log``; a failed merge leaves an unreferenced folder and changes nothing. Readers add up the
+versions. Message ids already counted are remembered, so merging the same messages again adds
+nothing. :meth:`CountModelStore.compact` writes the totals as one version, which
+readers then start from.
 """
 
 from __future__ import annotations
@@ -27,7 +24,12 @@ from pyspark.sql import functions as F
 from kestrel.operators import bayes
 from kestrel.operators.text_counts import class_doc_freq, class_stats, with_tokens
 
-LOG_SCHEMA = "version long, data string, batch_id long, ids_complete boolean"
+LOG_SCHEMA = "version long, data string, complete boolean"
+SCHEMAS = {
+    "classes": "label bigint, n_docs bigint, n_tokens bigint",
+    "words": "label bigint, token string, doc_freq bigint",
+    "ids": "msg_id bigint",
+}
 
 
 class CountModelStore:
@@ -37,108 +39,60 @@ class CountModelStore:
 
     # ------------------------------------------------------------ reading
     def _log(self) -> list:
+        """Versions that count, oldest first: the last complete one and those after it."""
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log").collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted(rows, key=lambda r: r["version"])
+        rows.sort(key=lambda r: r["version"])
+        return rows[max((i for i, r in enumerate(rows) if r["complete"]), default=0) :]
 
-    def current(self):
-        log = self._log()
-        return log[-1] if log else None
-
-    def last_batch_id(self) -> int | None:
-        ids = [r["batch_id"] for r in self._log() if r["batch_id"] is not None]
-        return max(ids) if ids else None
+    def _added(self, table: str) -> DataFrame:
+        paths = [f"{self.path}/data/{r['data']}/{table}" for r in self._log()]
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
     def classes(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            return self.spark.createDataFrame([], "label bigint, n_docs bigint, n_tokens bigint")
-        return self.spark.read.parquet(f"{self.path}/data/{cur['data']}/classes")
+        return self._added("classes").groupBy("label").agg(
+            F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")
+        )
 
     def words(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            return self.spark.createDataFrame([], "label bigint, token string, doc_freq bigint")
-        return self.spark.read.parquet(f"{self.path}/data/{cur['data']}/words")
+        return self._added("words").groupBy("label", "token").agg(F.sum("doc_freq").alias("doc_freq"))
 
     def ids(self) -> DataFrame:
-        log = self._log()
-        start = max((i for i, r in enumerate(log) if r["ids_complete"]), default=0)
-        paths = [f"{self.path}/data/{r['data']}/ids" for r in log[start:]]
-        if not paths:
-            return self.spark.createDataFrame([], "msg_id bigint")
-        return self.spark.read.schema("msg_id bigint").parquet(*paths)
+        return self._added("ids")
 
     def model(self) -> bayes.NaiveBayesModel:
         return bayes.from_tables(self.classes(), self.words())
 
     def model_rows(self) -> DataFrame:
-        """``(label, token, doc_freq, n_docs, n_tokens)`` of the current version."""
-        return self.words().join(self.classes(), "label").select(
+        """``(label, token, doc_freq, n_docs, n_tokens)`` over all versions."""
+        return self.words().join(F.broadcast(self.classes()), "label").select(
             "label", "token", "doc_freq", "n_docs", "n_tokens"
         )
 
     # ------------------------------------------------------------ merging
-    def merge(self, messages: DataFrame, batch_id: int | None = None) -> bool:
-        """Count the labelled, not yet counted messages of ``messages`` into a new version.
-
-        Returns False when the batch was already applied (replayed batch id).
-        """
-        cur = self.current()
-        last = self.last_batch_id()
-        if batch_id is not None and last is not None and batch_id <= last:
-            return False
-        fresh = (
-            messages.select("msg_id", "label", "text")
-            .where(F.col("label").isNotNull())
-            .distinct()
-        )
-        if cur is not None:
-            fresh = fresh.join(self.ids(), "msg_id", "left_anti")
-        fresh = with_tokens(fresh)
-        data = uuid.uuid4().hex
-        out = f"{self.path}/data/{data}"
-        new_ids = fresh.select("msg_id")
-        new_classes = class_stats(fresh)
-        new_words = class_doc_freq(fresh)
-        if cur is not None:
-            new_classes = (
-                self.classes().unionByName(new_classes)
-                .groupBy("label")
-                .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-            )
-            new_words = (
-                self.words().unionByName(new_words)
-                .groupBy("label", "token")
-                .agg(F.sum("doc_freq").alias("doc_freq"))
-            )
-        new_ids.write.parquet(f"{out}/ids")
-        new_classes.select(
-            "label", F.col("n_docs").cast("long"), F.col("n_tokens").cast("long")
-        ).write.parquet(f"{out}/classes")
-        new_words.select("label", "token", F.col("doc_freq").cast("long")).write.parquet(f"{out}/words")
-        self._append_log(cur, data, batch_id, ids_complete=False)
-        return True
+    def merge(self, messages: DataFrame) -> None:
+        """Count the labelled, not yet counted messages of ``messages`` into a new version."""
+        labelled = messages.select("msg_id", "label", "text").where(F.col("label").isNotNull()).distinct()
+        fresh = with_tokens(labelled.join(self.ids(), "msg_id", "left_anti")).persist()
+        try:
+            self._write(fresh.select("msg_id"), class_stats(fresh), class_doc_freq(fresh), complete=False)
+        finally:
+            fresh.unpersist()
 
     def compact(self) -> None:
-        """Write a new version whose id table holds every remembered id."""
-        cur = self.current()
-        if cur is None:
-            return
-        data = uuid.uuid4().hex
-        out = f"{self.path}/data/{data}"
-        self.ids().write.parquet(f"{out}/ids")
-        self.classes().write.parquet(f"{out}/classes")
-        self.words().write.parquet(f"{out}/words")
-        self._append_log(cur, data, None, ids_complete=True)
-
-    def _append_log(self, cur, data: str, batch_id: int | None, ids_complete: bool) -> None:
-        version = 1 if cur is None else cur["version"] + 1
-        row = [(version, data, batch_id, ids_complete)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/log"
-        )
+        """Write all ids and totals as one version."""
+        self._write(self.ids(), self.classes(), self.words(), complete=True)
+
+    def _write(self, ids: DataFrame, classes: DataFrame, words: DataFrame, complete: bool) -> None:
+        log, data = self._log(), uuid.uuid4().hex
+        for name, table in {"ids": ids, "classes": classes, "words": words}.items():
+            columns = [c.split()[0] for c in SCHEMAS[name].split(", ")]
+            table.select(*(F.col(c).cast("long") if c != "token" else F.col(c) for c in columns)).write.parquet(f"{self.path}/data/{data}/{name}")
+        row = (log[-1]["version"] + 1 if log else 1, data, complete)
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")

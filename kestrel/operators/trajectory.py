@@ -114,10 +114,7 @@ class _Evaluator:
         try:
             partials = self.blocks.map(lambda b: _partial_sums(b, bp.value, ba.value))
             # A tree of partial sums keeps the driver's fan-in bounded on many partitions.
-            if self.blocks.getNumPartitions() > 64:
-                total = partials.treeReduce(np.add, depth=2)
-            else:
-                total = partials.reduce(np.add)
+            total = partials.treeReduce(np.add, depth=2)
         finally:
             bp.destroy()
             ba.destroy()
@@ -190,7 +187,8 @@ def logistic_descent(
     """Weights after exactly ``steps`` logistic gradient steps from zero (intercept last).
 
     The window starts at ``window`` steps and doubles (up to ``max_window``)
-    while windows settle within four sweeps. The iterates at the step counts in
+    while windows settle within four sweeps; one that has not settled after
+    ``max_sweeps`` is tried again at half its length. The iterates at the step counts in
     ``marks`` are taken from the converged windows, saved and put into
     ``at_marks``.
     """
@@ -236,7 +234,9 @@ def logistic_descent(
                     break
                 previous = change
             else:
-                raise ValueError("the step trajectory did not settle; try a smaller window")
+                # A window of one step is the plain step itself, so halving always ends.
+                window = max(1, length // 2)
+                continue
             theta = guess[-1].copy()
             # The converged window holds the exact iterate of every step in it.
             reached = [(m, guess[m - done - 1].copy()) for m in wanted if done < m <= done + length]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import regression as rg
 from kestrel.operators import sketches
-from kestrel.operators.iterates import IterateStore
+from kestrel.operators.iterates import IterateStore, rows_key
 from kestrel.operators.metrics import confusion_counts, mean_squared_error, with_rates
 from kestrel.operators.ordering import key_at_most, rank_by_keys
 from kestrel.operators.trajectory import logistic_descent
@@ -216,10 +216,14 @@ def price_regressor_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- logistic fireplace fit
 
 
+def logistic_store(spark: SparkSession, train: DataFrame, fit: str) -> IterateStore:
+    """Saved iterates of one kind of fit over exactly these training rows."""
+    return IterateStore(spark, f"{fit}-{rows_key(train, [*LOGISTIC_FEATURES, LOGISTIC_LABEL])}")
+
+
 def fit_logistic(spark: SparkSession, train: DataFrame, steps: int = LOGISTIC_STEPS, step: float = STEP) -> np.ndarray:
     """Weights after ``steps`` exact logistic descent steps, resumable through the iterate store."""
-    fingerprint = rg.moments(train, LOGISTIC_FEATURES, LOGISTIC_LABEL).fingerprint()
-    store = IterateStore(spark, f"logistic-{fingerprint}-{step!r}")
+    store = logistic_store(spark, train, f"logistic-{step!r}")
     marks = list(range(0, steps + 1, LOGISTIC_MARK_EVERY))
     return logistic_descent(train, LOGISTIC_FEATURES, LOGISTIC_LABEL, steps, step, store=store, marks=marks)
 
@@ -232,8 +236,7 @@ def logistic_fit_loss_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     split = _split(spark, tables_dir, LOGISTIC_PERCENT)
     fit_logistic(spark, split.train)
-    fingerprint = rg.moments(split.train, LOGISTIC_FEATURES, LOGISTIC_LABEL).fingerprint()
-    store = IterateStore(spark, f"logistic-{fingerprint}-{STEP!r}")
+    store = logistic_store(spark, split.train, f"logistic-{STEP!r}")
     marks = list(range(0, LOGISTIC_STEPS + 1, LOGISTIC_MARK_EVERY))
     at_marks = {0: np.zeros(len(LOGISTIC_FEATURES) + 1)}
     for mark in marks[1:]:
@@ -290,9 +293,8 @@ def logistic_test_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_logistic_optimum(spark: SparkSession, train: DataFrame) -> np.ndarray:
-    """Log-loss minimiser, stored under the training data's fingerprint and reused."""
-    fingerprint = rg.moments(train, LOGISTIC_FEATURES, LOGISTIC_LABEL).fingerprint()
-    store = IterateStore(spark, f"logistic-optimum-{fingerprint}")
+    """Log-loss minimiser, stored under a key of the training rows and reused."""
+    store = logistic_store(spark, train, "logistic-optimum")
     saved = store.latest(0)
     if saved is not None:
         return saved[1]

@@ -348,7 +348,7 @@ def read_model(spark: SparkSession, path: str) -> bayes.NaiveBayesModel:
 
 def model_rows(model: bayes.NaiveBayesModel) -> DataFrame:
     """``(label, token, doc_freq, n_docs, n_tokens)``: word rows with their class counts."""
-    return model.words.join(model.classes, "label").select(
+    return model.words.join(F.broadcast(model.classes), "label").select(
         "label", "token", "doc_freq", "n_docs", "n_tokens"
     )
 

@@ -6,12 +6,12 @@ words against the stored table.
 
 * :func:`classify_stream` appends one prediction per new ``msg_id``.
   Re-deliveries are dropped by Spark's streaming de-duplication (its state is
-  part of the checkpoint) and every micro-batch's output is committed through
-  :class:`~kestrel.streaming.commits.BatchCommits`, so a restart neither loses
-  nor repeats a message.
-* :func:`hourly_class_counts_stream` keeps a table of messages per received
+  part of the checkpoint). A replayed micro-batch, or a new checkpoint over
+  existing output, adds only messages that are not stored yet, so a restart
+  neither loses nor repeats a message.
+* :func:`hourly_class_counts_stream` counts the stored predictions per received
   hour and predicted class. Late messages are counted in their own hour, never
-  dropped: each micro-batch merges its counts into a new version of the table.
+  dropped.
 * :func:`spam_rate_watermarked_stream` reports hourly spam rates that become
   final once the event-time watermark passes the end of the hour; messages
   later than the allowance are dropped. As in Spark's own semantics, a message
@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import tokens
 from kestrel.operators import bayes
 from kestrel.operators.text_counts import with_tokens
-from kestrel.streaming.commits import BatchCommits
 from kestrel.streaming.sources import INBOX_SCHEMA, read_stream, run_available
 
 PREDICTION_SCHEMA = "msg_id bigint, received_at timestamp, prediction bigint, log_score double"
-HOURLY_SCHEMA = "hour timestamp, prediction bigint, n_messages bigint"
+# Stored predictions lie in one folder for each checkpoint and micro-batch.
+STORED_SCHEMA = f"{PREDICTION_SCHEMA}, stream string, batch bigint"
 
 
 def store_model(model: bayes.NaiveBayesModel, path: str) -> bayes.NaiveBayesModel:
@@ -72,56 +72,43 @@ def classify_stream(
     checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Classify arriving messages; returns every committed prediction so far."""
-    commits = BatchCommits(spark, out_path)
+    """Classify arriving messages; returns every stored prediction so far.
+
+    A message stored by an earlier attempt at the same micro-batch, or under another
+    checkpoint, keeps its stored prediction. Other micro-batches of the same checkpoint cannot
+    hold it, so their files are not read.
+    """
+    spark.createDataFrame([], STORED_SCHEMA).write.mode("ignore").partitionBy("stream", "batch").parquet(out_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        name, folder = commits.new_folder()
-        classify_batch(batch, model).write.parquet(folder)
-        commits.commit(batch_id, name)
+        session = batch.sparkSession
+        stream = session.read.json(f"{checkpoint}/metadata").first()["id"]
+        stored = session.read.schema(STORED_SCHEMA).parquet(out_path)
+        known = stored.where((F.col("stream") != stream) | (F.col("batch") == batch_id)).select("msg_id")
+        fresh = batch.join(known, "msg_id", "left_anti").persist()
+        try:
+            classify_batch(fresh, model).write.mode("append").parquet(f"{out_path}/stream={stream}/batch={batch_id}")
+        finally:
+            fresh.unpersist()
 
     writer = _unique_messages(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
     run_available(writer, checkpoint)
-    return commits.read_all(PREDICTION_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(out_path).drop("stream", "batch")
 
 
 def hourly_class_counts_stream(
     spark: SparkSession,
     source: str,
     model: bayes.NaiveBayesModel,
-    table_path: str,
+    out_path: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Maintain ``(hour, prediction, n_messages)``; returns the current table."""
-    commits = BatchCommits(spark, table_path)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if commits.committed(batch_id):
-            return
-        session = batch.sparkSession
-        delta = classify_batch(batch, model).groupBy(
-            F.date_trunc("hour", "received_at").alias("hour"), "prediction"
-        ).agg(F.count(F.lit(1)).alias("n_messages"))
-        previous = commits.latest_folder()
-        if previous is not None:
-            delta = (
-                session.read.parquet(previous).unionByName(delta)
-                .groupBy("hour", "prediction")
-                .agg(F.sum("n_messages").alias("n_messages"))
-            )
-        name, folder = commits.new_folder()
-        delta.select("hour", "prediction", F.col("n_messages").cast("long")).write.parquet(folder)
-        commits.commit(batch_id, name)
-
-    writer = _unique_messages(spark, source, max_files_per_trigger).writeStream.foreachBatch(merge_batch)
-    run_available(writer, checkpoint)
-    latest = commits.latest_folder()
-    if latest is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return spark.read.schema(HOURLY_SCHEMA).parquet(latest)
+    """``(hour, prediction, n_messages)`` over every message classified so far."""
+    predictions = classify_stream(spark, source, model, out_path, checkpoint, max_files_per_trigger)
+    return predictions.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "prediction").agg(
+        F.count(F.lit(1)).alias("n_messages")
+    )
 
 
 def spam_rate_watermarked_stream(

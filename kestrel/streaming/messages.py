@@ -1,8 +1,8 @@
 """Keeping the Naive Bayes count model current while labelled messages stream in.
 
 Each micro-batch is merged into a :class:`~kestrel.operators.model_store.CountModelStore`:
-messages already counted (by ``msg_id``) add nothing, and a micro-batch replayed
-after a restart is recognised by its batch id and skipped.
+messages already counted (by ``msg_id``) add nothing, also when a micro-batch is
+replayed after a restart or a new checkpoint reads old files again.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ def model_counts_stream(
 ) -> DataFrame:
     """Merge arriving messages into the stored counts; returns ``(label, token, doc_freq, n_docs, n_tokens)``.
 
-    Every ``compact_every`` micro-batches the remembered ids are compacted.
+    Every ``compact_every`` micro-batches the stored versions are compacted.
     """
     store = CountModelStore(spark, store_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.merge(batch, batch_id=batch_id) and (batch_id + 1) % compact_every == 0:
+        store.merge(batch)
+        if (batch_id + 1) % compact_every == 0:
             store.compact()
 
     stream = read_stream(spark, source, MESSAGES_SCHEMA, max_files_per_trigger)

@@ -21,10 +21,11 @@ def test_merge_equals_full_count_and_repeats_add_nothing(spark):
     full = CountModelStore(spark, scratch_path(spark, "test_store_full"))
     full.merge(df)
     parts = CountModelStore(spark, scratch_path(spark, "test_store_parts"))
-    parts.merge(df.where("msg_id <= 2"), batch_id=0)
-    parts.merge(df.where("msg_id > 2"), batch_id=1)
+    parts.merge(df.where("msg_id <= 2"))
+    parts.merge(df.where("msg_id > 2"))
+    assert _rows(parts) == _rows(full)
+    parts.merge(df.where("msg_id > 2"))
     assert _rows(parts) == _rows(full)
-    assert parts.merge(df.where("msg_id > 2"), batch_id=1) is False
     parts.merge(df)
     assert _rows(parts) == _rows(full)
     classes = sorted(tuple(r) for r in full.classes().collect())
@@ -34,11 +35,11 @@ def test_merge_equals_full_count_and_repeats_add_nothing(spark):
 def test_compaction_keeps_model_and_memory(spark):
     df = spark.createDataFrame(ROWS, "msg_id long, text string, label long")
     store = CountModelStore(spark, scratch_path(spark, "test_store_compact"))
-    store.merge(df.where("msg_id <= 2"), batch_id=0)
-    store.merge(df.where("msg_id > 2"), batch_id=1)
+    store.merge(df.where("msg_id <= 2"))
+    store.merge(df.where("msg_id > 2"))
     before = _rows(store)
     store.compact()
     assert _rows(store) == before
     assert sorted(r["msg_id"] for r in store.ids().collect()) == [1, 2, 3, 5]
-    store.merge(df, batch_id=2)
+    store.merge(df)
     assert _rows(store) == before

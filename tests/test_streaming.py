@@ -1,6 +1,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from kestrel.operators import bayes
 from kestrel.operators.text_counts import with_tokens
 from kestrel.sources.messages import labelled_messages
@@ -51,3 +53,45 @@ def test_classify_stream_restart_neither_loses_nor_repeats(spark):
     again = inbox.classify_stream(spark, f"{root}/in/*", model, f"{root}/out", f"{root}/ckpt")
     got = {r["msg_id"]: r["prediction"] for r in again.collect()}
     assert sorted(got) == [1, 2, 3] and got[1] == 1 and got[2] == 0
+
+
+def _inbox_job(spark, first_rows):
+    model = bayes.train(with_tokens(labelled_messages(
+        spark.createDataFrame(TRAIN, "msg_id long, text string, label long")
+    )))
+    root = tempfile.mkdtemp(prefix="kestrel-job-", dir="/tmp")
+    _land(spark, f"{root}/in/0", first_rows)
+    run = lambda checkpoint: inbox.classify_stream(spark, f"{root}/in/*", model, f"{root}/out", f"{root}/{checkpoint}")
+    return root, run
+
+
+def test_stop_between_output_and_the_record_of_the_batch(spark, monkeypatch):
+    root, run = _inbox_job(spark, [(1, "a", T, "win cash"), (2, "b", T, "lunch")])
+    real = inbox.classify_batch
+
+    class WriteThenStop:
+        """Stands in for a batch whose job stops right after its output is stored."""
+
+        def __init__(self, df):
+            self.write, self.df = self, df
+
+        def mode(self, how):
+            return self
+
+        def parquet(self, path):
+            self.df.write.mode("append").parquet(path)
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(inbox, "classify_batch", lambda batch, model: WriteThenStop(real(batch, model)))
+    with pytest.raises(Exception, match="stopped for the test"):
+        run("ckpt")
+    monkeypatch.setattr(inbox, "classify_batch", real)
+    _land(spark, f"{root}/in/1", [(2, "b", T, "lunch"), (3, "c", T, "see you")])
+    assert sorted(r["msg_id"] for r in run("ckpt").collect()) == [1, 2, 3]
+
+
+def test_new_checkpoint_over_existing_output(spark):
+    root, run = _inbox_job(spark, [(1, "a", T, "win cash"), (2, "b", T, "lunch")])
+    assert run("one").count() == 2
+    _land(spark, f"{root}/in/1", [(3, "c", T, "see you")])
+    assert sorted(r["msg_id"] for r in run("two").collect()) == [1, 2, 3]
