@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.session import scratch_path
 from kestrel.sources.students import (
-    compact_json_lines,
+    json_lines,
     json_quarantine,
     json_records,
     numeric_id,
@@ -54,12 +54,11 @@ def student_json_load(spark: SparkSession, tables_dir: str, out_path: str | None
 def student_json_schema(spark: SparkSession, tables_dir: str, scratch: str | None = None) -> DataFrame:
     """Spark's inferred schema of the JSON batches: ``(field, type, nullable)`` per field.
 
-    Valid payloads are re-serialised as compact one-line JSON and read back with
-    the JSON reader, so the schema is inferred by Spark itself over every
+    Valid payloads are written as they are, one to a line, and read back with the JSON reader, so the schema is inferred by Spark itself over every
     record (top-level arrays give one record per element), in parallel.
     """
     path = scratch or scratch_path(spark, "student_json_schema")
-    compact_json_lines(read_student_json(spark, tables_dir)).write.text(path)
+    json_lines(read_student_json(spark, tables_dir)).write.text(path)
     schema = spark.read.json(path).schema
     rows = [(f.name, f.dataType.simpleString(), f.nullable) for f in schema.fields]
     return spark.createDataFrame(rows, "field string, type string, nullable boolean")

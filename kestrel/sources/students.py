@@ -109,8 +109,8 @@ def numeric_id(id_text: Column) -> Column:
     return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
-def compact_json_lines(student_json: DataFrame) -> DataFrame:
-    """Each valid payload re-serialised as one line of compact JSON (``value``)."""
+def json_lines(student_json: DataFrame) -> DataFrame:
+    """Each valid payload as written, on one line (``value``); JSON has line breaks only between tokens."""
     return parsed_payloads(student_json).where(F.col("doc").isNotNull()).select(
-        F.to_json("doc").alias("value")
+        F.regexp_replace("payload", r"[\r\n]+", " ").alias("value")
     )

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from kestrel.plans.students import upsert_students
+from kestrel.plans.students import student_json_schema, upsert_students
 from kestrel.sources.students import json_quarantine, json_records, numeric_id, typed_students
 
 T0 = dt.datetime(2026, 1, 1)
@@ -69,3 +69,12 @@ def test_text_after_a_json_value_makes_it_invalid(spark):
     batches = spark.createDataFrame([(i, None, p) for i, p in enumerate([good, f" \n{good}\n", *broken])], "batch_id long, received_at timestamp, payload string")
     assert {r["batch_id"] for r in json_records(batches).collect()} == {0, 1}
     assert {r["batch_id"] for r in json_quarantine(batches).collect()} == set(range(2, 2 + len(broken)))
+
+
+def test_schema_follows_the_numbers_as_written(spark, tmp_path):
+    # Made-up batches; the second has an age with a fraction part and a line break.
+    rows = [(1, '[{"id": "1", "age": 23}]'), (2, '[{"id": "2",\n "age": 23.0}]'), (3, '[{"id": 3}] trailing')]
+    batches = spark.createDataFrame(rows, "batch_id long, payload string").selectExpr("batch_id", "timestamp'2026-01-01' AS received_at", "payload")
+    batches.write.parquet(f"{tmp_path}/student_json.parquet")
+    found = {r["field"]: r["type"] for r in student_json_schema(spark, str(tmp_path), f"{tmp_path}/lines").collect()}
+    assert found == {"age": "double", "id": "string"}
