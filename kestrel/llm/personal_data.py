@@ -2,15 +2,17 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern and
 check rules. Words can disclose such an entity even after it is masked. For each entity the
-words near its mentions are counted over the whole corpus; each different surrounding counts
-once, so copies of one text prove nothing. A word whose presence removes most of the
-uncertainty about the entity is masked as well, in texts that mention the entity.
+texts with a word near its mentions are held against all texts with the word; each different
+text counts once, so copies of one text prove nothing. A word whose presence removes most of
+the uncertainty about the entity is masked as well, in texts that mention the entity.
 
 Everything is DataFrame expressions; shuffles carry entities, words and counts, not texts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.llm.words import words_of
@@ -26,7 +28,7 @@ PATTERNS = {
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 #: Characters on each side of a mention whose words are counted.
 NEARBY = 60
-#: Most rows of masked words that are sent to every executor.
+#: Most rows about single texts that are sent to every executor.
 MOST_BROADCAST = 100_000
 
 
@@ -72,29 +74,45 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
     return matched.withColumn("identifiers", F.concat(*spans)).drop(*(f"found_{k}" for k in PATTERNS))
 
 
-def disclosing_words(mentions: DataFrame, n_texts: int, min_surroundings: int = 5, disclosure: float = 0.8) -> DataFrame:
+def _for_broadcast(small: DataFrame) -> DataFrame:
+    """A checkpointed table, sent to every executor when it has few rows."""
+    return F.broadcast(small) if small.count() <= MOST_BROADCAST else small
+
+
+def _texts_with(rows: DataFrame, *columns: str) -> DataFrame:
+    """``n`` of different texts for each group; the ``share`` of a text's copies sums to 1."""
+    return rows.groupBy(*columns).agg(F.round(F.sum("share")).alias("n"))
+
+
+def disclosing_words(pairs: DataFrame, of_value: DataFrame, of_word: DataFrame, n_texts: int, disclosure: float = 0.8) -> DataFrame:
     """Words that give an entity away: ``value, word``.
 
-    ``mentions`` has ``value`` (the entity) and ``words`` near it. A word discloses an entity
-    when it stands in at least ``min_surroundings`` different surroundings of it and the
-    mutual information of the two is at least ``disclosure`` of the entity's own information.
+    All counts are of different texts: ``pairs`` has ``value`` (the entity), ``word`` and their
+    common ``n``, ``of_value`` and ``of_word`` have the ``n`` of each alone, ``n_texts`` is the
+    number of all. A word discloses an entity when the mutual information of the two is at
+    least ``disclosure`` of the entity's own information, and when chance would not bring any
+    of the pairs together as often in 99 of 100 corpora. The second matters for entities in
+    a large part of the texts, where a few rare words meet them each time by luck.
     """
-    surroundings = mentions.groupBy("value", "words").agg(F.count("*").alias("copies")).select("value", "words")
-    pairs = surroundings.select("value", F.explode(F.array_distinct("words")).alias("word")).groupBy("value", "word").agg(F.count("*").alias("both"))
-    of_word = pairs.groupBy("word").agg(F.sum("both").alias("with_word"))
-    of_value = surroundings.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= min_surroundings)
+    pairs = pairs.checkpoint()
     total = F.greatest(F.lit(float(n_texts)), F.col("with_value") + 1.0)
-    shared = F.log2(total * F.col("both") / (F.col("with_value") * F.col("with_word")))
-    frequent = pairs.where(F.col("both") >= min_surroundings)
-    return frequent.join(of_value, "value").join(of_word, "word").where(shared >= disclosure * F.log2(total / F.col("with_value"))).select("value", "word")
+    both, expected = F.col("n") / F.col("with_word"), F.col("with_value") / total
+    apart = F.when(both < 1, (F.col("with_word") - F.col("n")) * F.log2((1 - both) / (1 - expected))).otherwise(0.0)
+    evidence = F.col("n") * F.log2(both / expected) + apart
+    return (
+        pairs.join(of_value.withColumnRenamed("n", "with_value"), "value").join(of_word.withColumnRenamed("n", "with_word"), "word")
+        .where((F.log2(both / expected) >= -disclosure * F.log2(expected)) & (evidence >= math.log2(100 * max(1, pairs.count()))))
+        .select("value", "word")
+    )
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_texts: int = 5) -> DataFrame:
     """Spans to mask in every document, beside the whole input row.
 
     ``docs`` has ``text``. Returns the input row as the struct ``row``, ``identifiers`` (spans
-    found by pattern) and ``terms`` (spans of disclosing words, kind ``term``). Repeated rows
-    stay repeated; null and empty texts have no spans.
+    found by pattern) and ``terms`` (spans of disclosing words, kind ``term``). A word must
+    stand with an entity in ``min_texts`` different texts to be judged. Repeated rows stay
+    repeated; null and empty texts have no spans.
     """
     checkpoint_dir(docs.sparkSession)
     key = F.xxhash64("text").alias("key")
@@ -106,11 +124,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .select("key", F.explode_outer("mentions").alias("mention")).where("mention is not null")
         .select("key", "mention.value", words_of(F.col("mention.near")).alias("words")).checkpoint()
     )
-    disclosing = disclosing_words(mentions, docs.count())
-    wanted = mentions.select("key", "value").distinct().join(disclosing, "value").groupBy("key").agg(F.collect_set("word").alias("wanted")).checkpoint()
-    few = wanted.count() <= MOST_BROADCAST
+    copies = docs.where("text is not null").groupBy(key).agg(F.count("*").alias("copies")).checkpoint()
+    repeated = _for_broadcast(copies.where("copies > 1"))
+    texts = docs.where("text is not null").select("text", key).join(repeated, "key", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
+    often = F.col("n") >= min_texts
+    of_word = _texts_with(texts.select("share", F.explode(F.array_distinct(words_of(text))).alias("word")), "word").where(often)
+    of_value = mentions.groupBy("value").agg(F.count_distinct("key").alias("n")).where(often)
+    pairs = mentions.select("key", "value", F.explode("words").alias("word")).distinct().groupBy("value", "word").agg(F.count("*").alias("n")).where(often)
+    disclosing = disclosing_words(pairs, of_value, of_word, copies.count())
+    wanted = _for_broadcast(mentions.select("key", "value").distinct().join(disclosing, "value").groupBy("key").agg(F.collect_set("word").alias("wanted")).checkpoint())
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", key)
-    joined = find_identifiers(rows).join(F.broadcast(wanted) if few else wanted, "key", "left")
+    joined = find_identifiers(rows).join(wanted, "key", "left")
     every = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     terms = F.filter(_located(text, every, r"[^\x20\x09-\x0D]+", "term"), lambda s: F.array_contains("wanted", s["value"]))
     return joined.select("row", "identifiers", F.when(F.col("wanted").isNotNull(), terms).otherwise(F.array().cast(f"array<{SPAN}>")).alias("terms"))
