@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern and
 check rules. Words can disclose such an entity even after it is masked. For each entity the
-texts with a word near its mentions are held against all texts with the word; each different
+texts that mention it and have a word are held against all texts with the word; each different
 text counts once, so copies of one text prove nothing. A word whose presence removes most of
 the uncertainty about the entity is masked as well, in texts that mention the entity.
 
@@ -26,8 +26,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
-#: Characters on each side of a mention whose words are counted.
-NEARBY = 60
+#: Stands for a mention while the words beside it are counted: a code point that no text may use.
+MENTION = "\ufdd0"
 #: Most rows about single texts that are sent to every executor.
 MOST_BROADCAST = 100_000
 
@@ -117,22 +117,23 @@ def find_personal_data(docs: DataFrame, min_texts: int = 5) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     key = F.xxhash64("text").alias("key")
     text = F.col("text")
-    near = lambda s: F.concat_ws(" ", F.substring(text, F.greatest(s["start"] - NEARBY + 1, F.lit(1)), F.least(s["start"], F.lit(NEARBY))), F.substring(text, s["end"] + 1, F.lit(NEARBY)))
     mentions = (
-        find_identifiers(docs.select("text"))
-        .select(key, F.transform("identifiers", lambda s: F.struct(s["value"].alias("value"), near(s).alias("near"))).alias("mentions"))
-        .select("key", F.explode_outer("mentions").alias("mention")).where("mention is not null")
-        .select("key", "mention.value", words_of(F.col("mention.near")).alias("words")).checkpoint()
+        find_identifiers(docs.select("text")).select(key, F.explode(F.array_distinct(F.transform("identifiers", lambda s: s["value"]))).alias("value"))
+        .distinct().checkpoint()
     )
     copies = docs.where("text is not null").groupBy(key).agg(F.count("*").alias("copies")).checkpoint()
     repeated = _for_broadcast(copies.where("copies > 1"))
     texts = docs.where("text is not null").select("text", key).join(repeated, "key", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
     often = F.col("n") >= min_texts
     of_word = _texts_with(texts.select("share", F.explode(F.array_distinct(words_of(text))).alias("word")), "word").where(often)
-    of_value = mentions.groupBy("value").agg(F.count_distinct("key").alias("n")).where(often)
-    pairs = mentions.select("key", "value", F.explode("words").alias("word")).distinct().groupBy("value", "word").agg(F.count("*").alias("n")).where(often)
+    of_value = mentions.groupBy("value").agg(F.count("*").alias("n")).where(often)
+    entities = _for_broadcast(mentions.join(of_value, "value").groupBy("key").agg(F.collect_set("value").alias("values")).checkpoint())
+    others = F.aggregate("values", text, lambda rest, value: F.replace(rest, value, F.lit(MENTION)))
+    beside = F.filter(F.array_distinct(words_of(others)), lambda word: ~F.contains(word, F.lit(MENTION)))
+    met = texts.join(entities, "key").select("share", "values", F.explode(beside).alias("word")).select("share", "word", F.explode("values").alias("value"))
+    pairs = _texts_with(met, "value", "word").where(often)
     disclosing = disclosing_words(pairs, of_value, of_word, copies.count())
-    wanted = _for_broadcast(mentions.select("key", "value").distinct().join(disclosing, "value").groupBy("key").agg(F.collect_set("word").alias("wanted")).checkpoint())
+    wanted = _for_broadcast(mentions.join(disclosing, "value").groupBy("key").agg(F.collect_set("word").alias("wanted")).checkpoint())
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", key)
     joined = find_identifiers(rows).join(wanted, "key", "left")
     every = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
