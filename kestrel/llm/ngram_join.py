@@ -100,6 +100,19 @@ def _bands(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     return signed.select("key", F.explode("buckets").alias("bucket")).distinct()
 
 
+def _members(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each different text of a group, with its words, once for each pair of blocks it is in.
+
+    Copies are dropped within each task, before any text is sent to its group.
+    """
+    different = docs.where(F.col("text").rlike(A_WORD)).groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return (
+        different.join(placed, "key").withColumn("words", hashes_of(words_of(F.col("text")))).select("*", other)
+        .select("key", "component", "copies", "block", "words", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    )
+
+
 def shared_counts(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Number of shingles that each two texts share; ``shingles`` are distinct within a text."""
     n = len(sizes)
@@ -133,7 +146,7 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 
 def _compare_block(frame: pd.DataFrame, size: int, similarity: float) -> pd.DataFrame:
     """Links within a block, or between two blocks, as a count and one linked text per text."""
-    frame = frame.drop_duplicates("key").sort_values("key")
+    frame = frame.sort_values("key")
     flat, counts = shingle_hashes(frame["words"].tolist(), size)
     sets = [np.unique(part) for part in np.split(flat, np.cumsum(counts)[:-1])]
     counts = np.array([len(x) for x in sets])
@@ -171,13 +184,8 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, size: int = 5, reca
         groups.join(sizes, "component").join(texts, groups["node"] == texts["key"])
         .select("key", "component", "copies", "blocks", F.pmod(F.hash("key"), F.col("blocks")).alias("block"))
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    blocks = (
-        _hashed_words(docs).join(placed, "key").select("*", other)
-        .select("key", "component", "copies", "block", "words", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    )
     compared = (
-        blocks.groupBy("component", "first", "second")
+        _members(docs, placed).groupBy("component", "first", "second")
         .applyInPandas(lambda frame: _compare_block(frame, size, similarity), "a long, b long, n long").checkpoint()
     )
     classes = connected_components(compared)
