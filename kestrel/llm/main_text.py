@@ -34,17 +34,26 @@ OTHER_NAMES = re.compile(
 #: Elements and class names around the article.
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story|body)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that describe a layout, not a part of the page, such as has-sidebar or content-sidebar-wrap.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|(?=\S*(?:content|main|article))\S+[_-]wrap(?:per)?)(?!\S)", re.IGNORECASE)
+#: Scores of blocks within other parts and within the article.
+OTHER, ARTICLE = -30.0, 8.0
 #: Capacities of the ties between blocks in a row, and between blocks of one parent.
 NEXT, SIBLING = 1.0, 0.5
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page with their scores and parents."""
+    """Collects the text blocks of a page with their scores and parents.
+
+    A class name can be wrong about what is inside, so an article within such an element
+    counts as one again. ``text_blocks`` drops it if the page has an article further out.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, float]] = []  # element, number, score of it and all around it
-        self.found: list[tuple[str, float, int]] = []  # text, score, parent
+        # element, number, score of it and all around it, elements around it that only a name tells from the article (None: a tag does)
+        self.open: list[tuple[str, int, float, int | None]] = []
+        self.found: list[tuple[str, float, int, int | None]] = []  # text, score, parent, such elements around its article (None: not in one)
         self.parts: list[str] = []
         self.count = self.linked = self.silent = 0
 
@@ -54,7 +63,8 @@ class _Blocks(HTMLParser):
             blocks = [x for x in self.open if x[0] not in INLINE]
             parent = blocks[-2][1] if len(blocks) > 1 else 0
             around = blocks[-1][2] if blocks else 0.0
-            self.found.append((text, around + min(len(text) / 100, 3.0) - 4 * min(1.0, self.linked / len(text)) - 0.5, parent))
+            named = blocks[-1][3] if around > 0 else None
+            self.found.append((text, around + min(len(text) / 100, 3.0) - 4 * min(1.0, self.linked / len(text)) - 0.5, parent, named))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -69,15 +79,19 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        names = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
-        score = self.open[-1][2] if self.open else 0.0
-        if tag in OTHER_TAGS or tag not in ("html", "body") and OTHER_NAMES.search(names) or "hidden" in given:
-            score = -30.0
-        elif score == 0 and (tag in ARTICLE_TAGS or tag != "body" and ARTICLE_NAMES.search(names)):
-            score = 8.0
+        names = LAYOUT_NAMES.sub("", " ".join(given.get(k) or "" for k in ("class", "id", "role")))
+        score, named = self.open[-1][2:] if self.open else (0.0, 0)
+        if tag in OTHER_TAGS or "hidden" in given:
+            score, named = OTHER, None
+        elif tag == "main" and named is not None:
+            score, named = ARTICLE, 0
+        elif tag not in ("html", "body") and OTHER_NAMES.search(names):
+            score, named = OTHER, None if named is None else named + 1
+        elif tag == "article" and named is not None or score == 0 and (tag in ARTICLE_TAGS or tag != "body" and ARTICLE_NAMES.search(names)):
+            score = ARTICLE
         self.count += 1
         self.silent += tag in SILENT
-        self.open.append((tag, self.count, score))
+        self.open.append((tag, self.count, score, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -106,7 +120,8 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.found
+    least = min((named for *_, named in parser.found if named is not None), default=0)
+    return [(text, score if named is None or named == least else score - ARTICLE + OTHER, parent) for text, score, parent, named in parser.found]
 
 
 def minimum_cut(scores: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
