@@ -4,7 +4,8 @@ A text that passes the base rules is compared with its language: which kinds of
 it uses, and how often it uses the most common words. Both histograms are held against the
 language's average over the whole corpus by Jensen-Shannon distance. Tables, shouting and
 symbol noise use other characters; word lists and generated filler use the common words
-too rarely or too often. Histograms of too few words say little, so they are not judged.
+too rarely or too often. The fewer words a text has, the further its histogram strays by
+chance, so short texts may lie further from their language.
 
 Everything is DataFrame expressions within a row. The only shuffle carries one partial
 sum for each language and task.
@@ -12,6 +13,7 @@ sum for each language and task.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,12 +36,26 @@ OTHER_LANGUAGE = ""
 
 @dataclass(frozen=True)
 class DivergenceLimits:
-    """Largest distances that a kept text may have, and the words needed to judge them."""
+    """Largest distances that a kept text may have, and the words needed to judge them.
+
+    ``common_words`` holds from ``full_words_common`` words on and widens below.
+    """
 
     characters: float = 0.28
     common_words: float = 0.25
     min_words_characters: int = 50
-    min_words_common: int = 100
+    min_words_common: int = 50
+    full_words_common: int = 100
+
+    def common_words_at(self, n_words: Column) -> Column:
+        """Limit for a text of so many words.
+
+        Sampling adds about (bins - 1) / (8 n ln 2) to the square of the distance between n
+        words and their language; what a shorter text has more of this is allowed for.
+        """
+        sampling = max(map(len, COMMON_WORDS.values())) / (8 * math.log(2))
+        more = F.greatest(F.lit(0.0), 1 / n_words - 1 / self.full_words_common)
+        return F.sqrt(self.common_words**2 + sampling * more)
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
@@ -149,7 +165,7 @@ def judge_profiles(profiles: DataFrame, references: dict, limits: DivergenceLimi
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     strange = lambda name, limit, least: F.coalesce((F.col(name) > limit) & (F.col("n_words") >= least), F.lit(False))
-    far = strange("character_distance", limits.characters, limits.min_words_characters) | strange("word_distance", limits.common_words, limits.min_words_common)
+    far = strange("character_distance", limits.characters, limits.min_words_characters) | strange("word_distance", limits.common_words_at(F.greatest("n_words", F.lit(1))), limits.min_words_common)
     return (
         profiles.withColumn("character_distance", _distance(F.col("kinds"), references, "kinds"))
         .withColumn("word_distance", _distance(F.col("common"), references, "common"))
