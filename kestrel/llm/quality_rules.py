@@ -1,14 +1,13 @@
 """Quality rules: counts that reject broken texts, then divergence from the language.
 
 A text that passes the base rules is compared with its language: which kinds of characters
-it uses, and how often it uses the most common words. Both histograms are held against the
-language's average over the whole corpus by Jensen-Shannon distance. Tables, shouting and
+it uses, and how often it uses the most common words. Both histograms are held against those
+of the language in a middling source of the corpus by Jensen-Shannon distance. Tables, shouting and
 symbol noise use other characters; word lists and generated filler use the common words
 too rarely or too often. The fewer words a text has, the further its histogram strays by
 chance, so short texts may lie further from their language.
 
-Everything is DataFrame expressions within a row. The only shuffle carries one partial
-sum for each language and task.
+Everything is DataFrame expressions within a row. Shuffles carry histograms, not texts.
 """
 
 from __future__ import annotations
@@ -32,6 +31,8 @@ COMMON_WORDS = {
 #: Kinds of characters that are counted; all others (mostly symbols) form one more kind.
 CHARACTER_KINDS = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"""[.,;:'"()?-]""")
 OTHER_LANGUAGE = ""
+#: Most groups of sources among which the middling one is looked for.
+SOURCE_GROUPS = 100
 
 
 @dataclass(frozen=True)
@@ -115,9 +116,9 @@ def _histograms(docs: DataFrame) -> DataFrame:
 def profile_documents(docs: DataFrame) -> DataFrame:
     """All that the rules need to know of each document, without its text.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; repeated rows stay repeated. Returns the
-    input row as the struct ``row``, its ``language``, the histograms ``kinds`` and
-    ``common``, and ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``.
+    ``docs`` has ``doc_id``, ``text``, ``lang`` and, if known, ``source``; repeated rows stay
+    repeated. Returns the input row as the struct ``row``, its ``language``, hashes of its
+    text and source (``text_key, source_key``), the histograms ``kinds`` and ``common``, and ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``.
     """
     text, words = F.col("text"), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -125,7 +126,8 @@ def profile_documents(docs: DataFrame) -> DataFrame:
         _with_repeated_words(_histograms(docs).withColumn("hashes", hashes_of(words)))
         .withColumn("lines", lines)
         .select(
-            "row", "language", "kinds", "common",
+            "row", "language", "kinds", "common", F.xxhash64(text).alias("text_key"),
+            F.xxhash64(F.col("row.source") if "source" in docs.columns else F.lit("")).alias("source_key"),
             F.size(words).cast("long").alias("n_words"),
             F.length(F.regexp_replace(text, f"{BLANK}+", "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -136,16 +138,25 @@ def profile_documents(docs: DataFrame) -> DataFrame:
 
 
 def language_references(profiles: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> dict[str, dict[str, list[float]]]:
-    """Average histograms of each language over all its documents long enough to judge.
+    """Typical histograms of each language, from its texts long enough to judge.
 
+    Each different text counts once, in one of its sources. Histograms are averaged within
+    each source, then over groups of sources, as a source may have few texts. The median
+    over the groups, scaled to a sum of 1, keeps any single source from setting the reference.
     The result has at most one entry for each listed language and one for all others.
     """
     bins = {"kinds": (len(CHARACTER_KINDS) + 1, limits.min_words_characters), "common": (max(map(len, COMMON_WORDS.values())) + 1, limits.min_words_common)}
-    means = [
-        F.array(*(F.coalesce(F.avg(F.when(F.col("n_words") >= least, F.get(name, F.lit(i)))), F.lit(0.0)) for i in range(size))).alias(name)
-        for name, (size, least) in bins.items()
-    ]
-    return {r["language"]: {"kinds": r["kinds"], "common": r["common"]} for r in profiles.groupBy("language").agg(*means).collect()}
+    names = {name: [f"{name}_{i}" for i in range(size)] for name, (size, _) in bins.items()}
+    every = [column for columns in names.values() for column in columns]
+    shares = [F.avg(F.when(F.col("n_words") >= bins[name][1], F.get(name, F.lit(i)))).alias(column) for name, columns in names.items() for i, column in enumerate(columns)]
+    rows = (
+        profiles.groupBy("language", "text_key", "n_words", "kinds", "common").agg(F.min("source_key").alias("source_key"))
+        .groupBy("language", "source_key").agg(*shares)
+        .groupBy("language", F.pmod("source_key", F.lit(SOURCE_GROUPS)).alias("group")).agg(*(F.avg(c).alias(c) for c in every))
+        .groupBy("language").agg(*(F.coalesce(F.percentile(c, F.lit(0.5)), F.lit(0.0)).alias(c) for c in every)).collect()
+    )
+    scaled = lambda values: [v / (sum(values) or 1.0) for v in values]
+    return {r["language"]: {name: scaled([r[c] for c in columns]) for name, columns in names.items()} for r in rows}
 
 
 def _distance(shares: Column, references: dict, name: str) -> Column:
@@ -171,14 +182,14 @@ def judge_profiles(profiles: DataFrame, references: dict, limits: DivergenceLimi
         .withColumn("word_distance", _distance(F.col("common"), references, "common"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~far)
-        .drop("language", "kinds", "common")
+        .drop("language", "kinds", "common", "text_key", "source_key")
     )
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, with all their columns, judged by their own languages.
 
-    The profiles are checkpointed with their rows, as the languages' averages and the verdicts
+    The profiles are checkpointed with their rows, as the languages' references and the verdicts
     both need them.
     """
     checkpoint_dir(docs.sparkSession)

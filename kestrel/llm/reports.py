@@ -18,7 +18,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, distances from the language and the verdict of the quality rules per document."""
     checkpoint_dir(spark)
-    profiles = quality_rules.profile_documents(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+    profiles = quality_rules.profile_documents(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source"))
     profiles = profiles.withColumn("row", F.struct("row.doc_id")).checkpoint()
     judged = quality_rules.judge_profiles(profiles, quality_rules.language_references(profiles))
     return judged.select("row.doc_id", *(c for c in judged.columns if c != "row"))

@@ -19,3 +19,10 @@ def test_short_word_lists_are_rejected(spark):
     kept = {r["doc_id"] for r in quality_rules.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert not {i for i in kept if i >= 1000}
     assert len(kept) >= 196
+
+
+def test_one_source_of_junk_does_not_set_the_reference(spark):
+    rows = [(i, sentence_words(i, 150), "en", f"site{i % 9}") for i in range(180)]
+    rows += [(1000 + i, sentence_words(1000 + i % 60, 150, common=0), "en", "junk") for i in range(240)]
+    kept = {r["doc_id"] for r in quality_rules.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == set(range(180))
