@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import decontamination, main_text, ngram_join, ordinal_quality, personal_data, piece_bpe, quality_rules, repeated_passages, url_reputation
+from kestrel.llm import decontamination, main_text, near_vectors, ngram_join, ordinal_quality, personal_data, piece_bpe, quality_rules, repeated_passages, url_reputation
 from kestrel.session import checkpoint_dir, table_path
 
 #: Page addresses end in the number of the document that the page shows.
@@ -73,3 +73,8 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def near_vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every vector with near ones, and the one that stays of each connected group."""
+    return near_vectors.link_vectors(_table(spark, tables_dir, "embeddings"))
