@@ -119,7 +119,8 @@ class PieceModel:
             take &= self._leftmost(take, rank, word)
             symbols[take] = merged[take]
             keep = ~np.append(False, take[:-1]) & ~ready
-            changed = take | np.append(take[1:], False) | np.append(take[2:], [False, False])
+            after = np.append(take, [False, False])
+            changed = take | after[1:-1] | after[2:]
             symbols, word, rank, merged = symbols[keep], word[keep], rank[keep], merged[keep]
             at = np.flatnonzero(changed[keep])
             rank[at], merged[at] = self._next_merges(symbols, word, at)
