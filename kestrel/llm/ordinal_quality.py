@@ -44,12 +44,13 @@ def features(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int32), (values / max(1e-12, np.sqrt(values @ values))).astype(np.float32)
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, rounds: int = 300, rate: float = 0.1, decay: float = 1e-5) -> OrdinalModel:
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, rounds: int = 300, rate: float = 0.1, decay: float = 1e-5, n_grades: int = 2) -> OrdinalModel:
     """Maximum-likelihood fit by gradient steps (Adam) over all texts.
 
-    ``grades`` are 0, 1, ... without gaps. Without texts, the model has one even threshold.
+    ``grades`` are 0, 1, ...; there are at least ``n_grades`` of them, even if no text has the
+    highest ones. Without texts, every threshold is even.
     """
-    top = int(grades.max(initial=1))
+    top = int(grades.max(initial=n_grades - 1))
     shares = np.array([np.clip((grades > k).mean() if len(grades) else 0.5, 0.01, 0.99) for k in range(top)])
     levels = -np.log(shares / (1 - shares))
     if not len(grades):
@@ -80,11 +81,12 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, rounds:
     return OrdinalModel(params[:BUCKETS], unpack(params))
 
 
-def train(docs: DataFrame, ratings: DataFrame, most_rated: int = MOST_RATED) -> OrdinalModel:
+def train(docs: DataFrame, ratings: DataFrame, most_rated: int = MOST_RATED, n_grades: int = 2) -> OrdinalModel:
     """Fit on documents with a grade.
 
     ``docs`` has ``doc_id`` and ``text``, ``ratings`` has ``doc_id`` and ``grade``; ratings
-    with a null are left out. At most ``most_rated`` of them are used.
+    with a null are left out. At most ``most_rated`` of them are used. The scale has
+    ``n_grades`` grades or more.
     """
     rated = ratings.where("doc_id is not null and grade is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
     sample = F.broadcast(rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(most_rated))
@@ -99,7 +101,7 @@ def train(docs: DataFrame, ratings: DataFrame, most_rated: int = MOST_RATED) ->
     words = hashes_of(words_of(F.col("text"))).alias("hashes")
     rows = docs.select("doc_id", "text").join(sample, "doc_id").select("grade", words).mapInPandas(reduce, "grade int, buckets array<int>, values array<float>").collect()
     texts = [(np.array(r["buckets"], dtype=np.int32), np.array(r["values"], dtype=np.float32)) for r in rows]
-    return fit(texts, np.array([r["grade"] for r in rows], dtype=np.int64))
+    return fit(texts, np.array([r["grade"] for r in rows], dtype=np.int64), n_grades=n_grades)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: int = 1, least_chance: float = 0.5) -> DataFrame:

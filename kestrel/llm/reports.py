@@ -67,7 +67,8 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 poor, 2 good; good ones are kept."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return ordinal_quality.grade_documents(docs, ordinal_quality.train(docs, labels.select("doc_id", grade.alias("grade"))), least_grade=2)
+    model = ordinal_quality.train(docs, labels.select("doc_id", grade.alias("grade")), n_grades=3)
+    return ordinal_quality.grade_documents(docs, model, least_grade=2)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
