@@ -30,7 +30,10 @@ COMMON_WORDS = {
 }
 #: Kinds of characters that are counted; all others (mostly symbols) form one more kind.
 CHARACTER_KINDS = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"""[.,;:'"()?-]""")
-OTHER_LANGUAGE = ""
+#: Stands for texts without a language, which are not compared.
+NO_LANGUAGE = ""
+#: Different texts that a language needs, so that its texts can be held against it.
+LEAST_TEXTS = 50
 #: Most groups of sources among which the middling one is looked for.
 SOURCE_GROUPS = 100
 
@@ -89,10 +92,10 @@ def _histograms(docs: DataFrame) -> DataFrame:
     """Character and common-word shares of each text, beside the whole input row.
 
     Returns ``row`` (the input row as a struct), ``language``, ``text``, ``words``, ``kinds``
-    and ``common``; shares of an empty text are null. Languages without a word list count
-    as one more language.
+    and ``common``; shares of an empty text are null. In a language without a word list no
+    word is common.
     """
-    language = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(OTHER_LANGUAGE)
+    language = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
     options = F.coalesce(*(F.when(F.col("language") == k, F.array(*map(F.lit, v))) for k, v in COMMON_WORDS.items()), F.array().cast("array<string>"))
     kind_columns = [f"kind_{i}" for i in range(len(CHARACTER_KINDS))]
     of_kind = [F.length("text") - F.length(F.regexp_replace("text", f"{kind}+", "")) for kind in CHARACTER_KINDS]
@@ -137,52 +140,56 @@ def profile_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def language_references(profiles: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> dict[str, dict[str, list[float]]]:
+def language_references(profiles: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
     """Typical histograms of each language, from its texts long enough to judge.
 
     Each different text counts once, in one of its sources. Histograms are averaged within
     each source, then over groups of sources, as a source may have few texts. The median
     over the groups, scaled to a sum of 1, keeps any single source from setting the reference.
-    The result has at most one entry for each listed language and one for all others.
+
+    Returns ``language, kinds_reference, common_reference``, a small table that is built once.
+    Languages of fewer than :data:`LEAST_TEXTS` different texts are not in it.
     """
     bins = {"kinds": (len(CHARACTER_KINDS) + 1, limits.min_words_characters), "common": (max(map(len, COMMON_WORDS.values())) + 1, limits.min_words_common)}
     names = {name: [f"{name}_{i}" for i in range(size)] for name, (size, _) in bins.items()}
     every = [column for columns in names.values() for column in columns]
     shares = [F.avg(F.when(F.col("n_words") >= bins[name][1], F.get(name, F.lit(i)))).alias(column) for name, columns in names.items() for i, column in enumerate(columns)]
     rows = (
-        profiles.groupBy("language", "text_key", "n_words", "kinds", "common").agg(F.min("source_key").alias("source_key"))
-        .groupBy("language", "source_key").agg(*shares)
-        .groupBy("language", F.pmod("source_key", F.lit(SOURCE_GROUPS)).alias("group")).agg(*(F.avg(c).alias(c) for c in every))
-        .groupBy("language").agg(*(F.coalesce(F.percentile(c, F.lit(0.5)), F.lit(0.0)).alias(c) for c in every)).collect()
+        profiles.where(F.col("language") != NO_LANGUAGE).groupBy("language", "text_key", "n_words", "kinds", "common").agg(F.min("source_key").alias("source_key"))
+        .groupBy("language", "source_key").agg(*shares, F.count("*").alias("n"))
+        .groupBy("language", F.pmod("source_key", F.lit(SOURCE_GROUPS)).alias("group")).agg(*(F.avg(c).alias(c) for c in every), F.sum("n").alias("n"))
+        .groupBy("language").agg(*(F.coalesce(F.percentile(c, F.lit(0.5)), F.lit(0.0)).alias(c) for c in every), F.sum("n").alias("n"))
+        .where(F.col("n") >= LEAST_TEXTS).collect()
     )
     scaled = lambda values: [v / (sum(values) or 1.0) for v in values]
-    return {r["language"]: {name: scaled([r[c] for c in columns]) for name, columns in names.items()} for r in rows}
+    references = [(r["language"], *(scaled([r[c] for c in columns]) for columns in names.values())) for r in rows]
+    return profiles.sparkSession.createDataFrame(references, "language string, kinds_reference array<double>, common_reference array<double>")
 
 
-def _distance(shares: Column, references: dict, name: str) -> Column:
-    """Jensen-Shannon distance (base 2, 0 to 1) between a text and its language."""
-    known = [F.when(F.col("language") == k, F.array(*map(F.lit, v[name]))) for k, v in references.items()]
-    reference = F.coalesce(*known, F.lit(None).cast("array<double>"))
+def _distance(name: str) -> Column:
+    """Jensen-Shannon distance (base 2, 0 to 1) between a text and its language; null without one."""
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    terms = F.zip_with(shares, reference, lambda p, q: (part(p, q) + part(q, p)) / 2)
+    terms = F.zip_with(F.col(name), F.col(f"{name}_reference"), lambda p, q: (part(p, q) + part(q, p)) / 2)
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)))
 
 
-def judge_profiles(profiles: DataFrame, references: dict, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
+def judge_profiles(profiles: DataFrame, references: DataFrame, limits: DivergenceLimits = DivergenceLimits()) -> DataFrame:
     """Apply the quality rules to profiled documents.
 
     Adds ``character_distance, word_distance, base_failed, kept`` and drops the histograms.
-    Null and empty texts have no words and fail the base rules.
+    Null and empty texts have no words and fail the base rules. Only the base rules apply to
+    languages without a reference; their distances are null.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     strange = lambda name, limit, least: F.coalesce((F.col(name) > limit) & (F.col("n_words") >= least), F.lit(False))
     far = strange("character_distance", limits.characters, limits.min_words_characters) | strange("word_distance", limits.common_words_at(F.greatest("n_words", F.lit(1))), limits.min_words_common)
     return (
-        profiles.withColumn("character_distance", _distance(F.col("kinds"), references, "kinds"))
-        .withColumn("word_distance", _distance(F.col("common"), references, "common"))
+        profiles.join(references, "language", "left")
+        .withColumn("character_distance", _distance("kinds"))
+        .withColumn("word_distance", _distance("common"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~far)
-        .drop("language", "kinds", "common", "text_key", "source_key")
+        .drop("language", "kinds", "common", "kinds_reference", "common_reference", "text_key", "source_key")
     )
 
 
