@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.student_store import ORDER_KEY, StudentStore, record_history
 from kestrel.session import scratch_path
 from kestrel.sources.students import (
     json_lines,
@@ -16,8 +17,6 @@ from kestrel.sources.students import (
     typed_students,
 )
 
-ORDER_KEY = ["received_at", "batch_id", "pos"]
-
 
 def student_table_build(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Store the typed student table and return it as stored."""
@@ -88,33 +87,20 @@ def student_source_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("id", "row_age", "json_age", status.alias("status"))
 
 
-def upsert_students(table: DataFrame, records: DataFrame) -> DataFrame:
-    """Apply JSON records to a student table by id, last writer wins per field.
+def student_upsert_from_json(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the JSON batches into the stored student table and return it as stored.
 
-    Records apply in (received_at, batch_id, pos) order; a record sets a field
-    only where it carries a non-null value. Per id and field the winning value
-    is found with ``max_by`` over the order key, a partial aggregate, so an id
-    repeated across many batches is reduced map-side. Applying the same records
-    again gives the same table.
+    The table is created from ``students`` where there is none yet. Batches that were merged
+    before change nothing, whatever came after them.
     """
-    order = F.struct(*ORDER_KEY)
-    fields = ["firstName", "lastName", "age"]
-    updates = records.groupBy("id").agg(
-        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f"_new_{f}") for f in fields]
-    )
-    merged = table.join(updates, "id", "full_outer")
-    return merged.select(
-        "id", *[F.coalesce(F.col(f"_new_{f}"), F.col(f)).alias(f) for f in fields]
-    )
+    store = StudentStore(spark, table_path or scratch_path(spark, "student_upsert"))
+    if not store.exists():
+        store.create(typed_students(read_students(spark, tables_dir)))
+    store.set_aside(json_quarantine(read_student_json(spark, tables_dir)))
+    store.merge(_counted_records(spark, tables_dir))
+    return store.students()
 
 
-def student_upsert_from_json(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the JSON batches into the stored student table and return the new table."""
-    path = table_path or scratch_path(spark, "student_upsert")
-    batches = read_student_json(spark, tables_dir)
-    json_quarantine(batches).write.parquet(f"{path}/quarantine")
-    base = typed_students(read_students(spark, tables_dir)).select("id", "firstName", "lastName", "age")
-    base.write.parquet(f"{path}/v0")
-    merged = upsert_students(spark.read.parquet(f"{path}/v0"), _counted_records(spark, tables_dir))
-    merged.write.parquet(f"{path}/v1")
-    return spark.read.parquet(f"{path}/v1")
+def student_history_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which values every student record held from when to when."""
+    return record_history(typed_students(read_students(spark, tables_dir)), _counted_records(spark, tables_dir))

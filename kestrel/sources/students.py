@@ -4,16 +4,21 @@ JSON payloads are parsed with Spark's VARIANT type (``try_parse_json``), which
 keeps each value's JSON type: an ``id`` written as a number is told apart from
 one written as a string, and an ``age`` that is a JSON integer is told apart
 from a string of digits. Payloads that are not valid JSON parse to null and are
-set aside with their ``batch_id``; nothing is dropped silently.
+set aside with their ``batch_id``; nothing is dropped silently. Where an object
+repeats a key, its last value counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import table_path
 
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
@@ -57,9 +62,21 @@ def _is_one_value(payload: Column) -> Column:
     return F.coalesce(ends, F.lit(False))
 
 
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let JSON parsers made meanwhile accept repeated keys; the session keeps its own setting."""
+    before = spark.conf.get(REPEATED_KEYS_CONF)
+    spark.conf.set(REPEATED_KEYS_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS_CONF, before)
+
+
 def parsed_payloads(student_json: DataFrame) -> DataFrame:
     """Adds ``doc``: the payload as VARIANT, null for null or invalid JSON."""
-    return student_json.withColumn("doc", F.when(_is_one_value(F.col("payload")), F.try_parse_json("payload")))
+    with _repeated_keys_allowed(student_json.sparkSession):
+        return student_json.withColumn("doc", F.when(_is_one_value(F.col("payload")), F.try_parse_json("payload")))
 
 
 def json_quarantine(student_json: DataFrame) -> DataFrame:

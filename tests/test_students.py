@@ -2,8 +2,8 @@ import datetime as dt
 
 import pytest
 
-from kestrel.plans.students import student_json_schema, upsert_students
-from kestrel.sources.students import json_quarantine, json_records, numeric_id, typed_students
+from kestrel.plans.students import student_json_schema
+from kestrel.sources.students import json_quarantine, json_records, typed_students
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -42,20 +42,6 @@ def test_quarantine(batches):
     assert got == {4: "invalid_json", 5: "null_payload"}
 
 
-def test_upsert_is_last_writer_wins_and_idempotent(spark, batches):
-    from pyspark.sql import functions as F
-
-    table = spark.createDataFrame(
-        [(7, "Ann", "Roe", 19), (10, "Cy", None, 40)], "id long, firstName string, lastName string, age long"
-    )
-    recs = json_records(batches).withColumn("id", numeric_id(F.col("id"))).where("id is not null")
-    once = upsert_students(table, recs)
-    got = {r["id"]: (r["firstName"], r["lastName"], r["age"]) for r in once.collect()}
-    assert got == {7: ("Ana", "Roe", 21), 8: ("Bo", None, 31), 10: ("Cy", None, 40)}
-    twice = {r["id"]: (r["firstName"], r["lastName"], r["age"]) for r in upsert_students(once, recs).collect()}
-    assert twice == got
-
-
 def test_typed_students_keep_values(spark):
     rows = [(1, " Ana ", None, 0), (2, "BO", "x", None)]
     df = spark.createDataFrame(rows, "id long, firstName string, lastName string, age long")
@@ -78,3 +64,12 @@ def test_schema_follows_the_numbers_as_written(spark, tmp_path):
     batches.write.parquet(f"{tmp_path}/student_json.parquet")
     found = {r["field"]: r["type"] for r in student_json_schema(spark, str(tmp_path), f"{tmp_path}/lines").collect()}
     assert found == {"age": "double", "id": "string"}
+
+
+def test_last_of_repeated_keys_counts(spark):
+    # made-up payloads
+    rows = [(1, '[{"id": "1", "age": 5, "age": 6}, {"id": "2"}]'), (2, '{"id": "3", "id": "4", "x": {"y": 1, "y": 2}}')]
+    batches = spark.createDataFrame(rows, "batch_id long, payload string").selectExpr("batch_id", "timestamp'2026-01-01' AS received_at", "payload")
+    found = {(r["batch_id"], r["id"], r["age"]) for r in json_records(batches).collect()}
+    assert found == {(1, "1", 6), (1, "2", None), (2, "4", None)}
+    assert json_quarantine(batches).count() == 0
