@@ -13,14 +13,15 @@ Scores are kept as natural logs so long messages never underflow. A plain or
 token-prior score is zero (log null) as soon as one word was never seen in the
 class; it must never be rewarded, so the log is nulled rather than summed.
 
-Scoring at scale: each message's token occurrences are joined on ``token``
-with the model pivoted to one row per word (``df_0 .. df_{K-1}``) and summed per
-``msg_id`` (a partial aggregate). Words the model has never seen drop out of
-the join and are accounted for in closed form from the message's token count,
-so the join carries only hits. The model side grows with the vocabulary, so no
-broadcast is forced: adaptive execution broadcasts it when its measured size is
-small and otherwise runs a sort-merge join whose skewed (very common) words it
-splits. The class statistics (K rows) are the only values collected.
+Scoring at scale: each message becomes one row per word occurrence, with the few
+columns that are kept, and is joined on ``token`` with the model pivoted to one row
+per word (``df_0 .. df_{K-1}``). Sums per message follow as a partial aggregate, so
+the text is read and split once. Words the model has never seen find no row and are
+accounted for in closed form from the message's token count. The model side grows
+with the vocabulary, so no broadcast is forced: adaptive execution broadcasts it when
+its measured size is small and otherwise runs a sort-merge join whose skewed (very
+common) words it splits. A stored model has its common words apart, see
+:func:`with_word_counts`. The class statistics (K rows) are the only values collected.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ class NaiveBayesModel:
     words: DataFrame  # label, token, doc_freq
     stats: list[ClassStat]
     pivot: DataFrame | None = None  # stored (token, df_0 .. df_{K-1}), when available
+    common: DataFrame | None = None  # the words of the pivot that very many messages hold, when stored apart
 
     @property
     def labels(self) -> list[int]:
@@ -116,19 +118,19 @@ class NaiveBayesModel:
         )
 
 
-def train(train_messages: DataFrame) -> NaiveBayesModel:
+def train(train_messages: DataFrame, labels: tuple[int, ...] = ()) -> NaiveBayesModel:
     """Count model from ``(msg_id, label, tokens)`` with one row per message.
 
+    Classes named in ``labels`` are part of the model even if no message has them.
+
     Besides the long word table, the per-word pivot used for scoring is counted
     straight from the messages' distinct tokens, so scoring needs one shuffle of
     the vocabulary instead of two.
     """
     classes = class_stats(train_messages)
     words = class_doc_freq(train_messages)
-    stats = sorted(
-        (ClassStat(int(r["label"]), int(r["n_docs"]), int(r["n_tokens"])) for r in classes.collect()),
-        key=lambda s: s.label,
-    )
+    found = {int(r["label"]): ClassStat(int(r["label"]), int(r["n_docs"]), int(r["n_tokens"])) for r in classes.collect()}
+    stats = [found.get(label, ClassStat(label, 0, 0)) for label in sorted({*found, *labels})]
     present = train_messages.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
     pivot = present.groupBy("token").agg(
         *[
@@ -152,6 +154,24 @@ def _ln(x: float) -> float:
     return math.log(x) if x > 0 else float("nan")
 
 
+def with_word_counts(words: DataFrame, model: NaiveBayesModel, msg_id: str = "msg_id") -> DataFrame:
+    """Add the model's ``df_0 .. df_{K-1}`` to rows with a ``token``; nulls for unknown words.
+
+    A stored model's table lies in buckets by word, so that only the rows of ``words`` are
+    shuffled. Common words would pile up in their buckets. They are looked up in a small
+    broadcast table first, and then go to the bucket of a text that is no word.
+    """
+    if model.common is None:
+        return words.join(model.pivot_by_token(), "token", "left")
+    counts = [f"df_{i}" for i in range(model.n_classes)]
+    common = model.common.select("token", F.lit(True).alias("_common"), *[F.col(c).alias(f"_{c}") for c in counts])
+    known = words.join(F.broadcast(common), "token", "left")
+    # A word holds no space, so a key that begins with one matches nothing.
+    key = F.when(F.col("_common"), F.concat(F.lit(" "), F.col(msg_id).cast("string"))).otherwise(F.col("token"))
+    looked_up = known.withColumn("_key", key).join(model.pivot_by_token().withColumnRenamed("token", "_key"), "_key", "left")
+    return looked_up.select(*words.columns, *[F.coalesce(f"_{c}", c).alias(c) for c in counts])
+
+
 def score_wide(messages: DataFrame, model: NaiveBayesModel, variants=VARIANTS) -> DataFrame:
     """Per message, one log-score column per variant and class: ``{variant}_{i}``.
 
@@ -160,22 +180,19 @@ def score_wide(messages: DataFrame, model: NaiveBayesModel, variants=VARIANTS) -
     """
     if not model.stats:
         raise ValueError("the model has no classes: no labelled training messages")
-    occurrences = messages.select("msg_id", F.explode("tokens").alias("token"))
-    hits = occurrences.join(model.pivot_by_token(), "token")
-    sums = hits.groupBy("msg_id").agg(
+    keep = [c for c in messages.columns if c not in ("tokens", "text")]
+    words = messages.select(*keep, F.size("tokens").alias("_m"), F.explode_outer("tokens").alias("token"))
+    scored = with_word_counts(words, model).groupBy(*keep, "_m").agg(
         *[
             agg
             for i, s in enumerate(model.stats)
             for agg in (
                 F.count_if(F.col(f"df_{i}") > 0).alias(f"hit_occ_{i}"),
-                F.sum(F.log(F.col(f"df_{i}") / F.lit(float(s.n_docs)))).alias(f"plain_sum_{i}"),
+                F.sum(F.log(F.col(f"df_{i}") / F.lit(float(max(s.n_docs, 1))))).alias(f"plain_sum_{i}"),
                 F.sum(F.log((F.col(f"df_{i}") + 1) / F.lit(float(s.n_docs + 2)))).alias(f"smooth_sum_{i}"),
             )
         ]
     )
-    keep = [c for c in messages.columns if c not in ("tokens", "text")]
-    base = messages.select(*keep, F.size("tokens").alias("_m"))
-    scored = base.join(sums, "msg_id", "left")
 
     n, k, t = float(model.n_messages), float(model.n_classes), float(model.n_tokens)
     out = []

@@ -1,8 +1,9 @@
 """Streaming classification of incoming inbox messages with smoothed Naive Bayes.
 
 The count model is trained in batch from the labelled messages and stored
-once, including its per-word pivot, so each micro-batch only joins its own
-words against the stored table.
+once, including its per-word pivot. The pivot lies in buckets by word, and words
+that very many messages hold are stored apart, so a micro-batch shuffles its own
+words only and never the model.
 
 * :func:`classify_stream` appends one prediction per new ``msg_id``.
   Re-deliveries are dropped by Spark's streaming de-duplication (its state is
@@ -23,6 +24,7 @@ words against the stored table.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +40,46 @@ PREDICTION_SCHEMA = "msg_id bigint, received_at timestamp, prediction bigint, lo
 STORED_SCHEMA = f"{PREDICTION_SCHEMA}, stream string, batch bigint"
 
 
-def store_model(model: bayes.NaiveBayesModel, path: str) -> bayes.NaiveBayesModel:
-    """Write the class, word and per-word pivot tables; return the model over the stored copies."""
+# Words in at least this share of the messages are stored apart. There are few of them: at
+# most a hundred times as many as a message has different words on average.
+COMMON_SHARE = 0.01
+
+
+def store_model(model: bayes.NaiveBayesModel, path: str, buckets: int | None = None) -> bayes.NaiveBayesModel:
+    """Write the class, word and per-word pivot tables; return the model over the stored copies.
+
+    There are as many ``buckets`` as the session has shuffle partitions unless told otherwise.
+    """
     spark = model.classes.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(buckets,)], "buckets int").write.parquet(f"{path}/layout")
     model.classes.select("label", "n_docs", "n_tokens").write.parquet(f"{path}/classes")
     model.words.select("label", "token", "doc_freq").write.parquet(f"{path}/words")
-    model.pivot_by_token().write.parquet(f"{path}/pivot")
-    return bayes.NaiveBayesModel(
-        classes=spark.read.parquet(f"{path}/classes"),
-        words=spark.read.parquet(f"{path}/words"),
-        stats=model.stats,
-        pivot=spark.read.parquet(f"{path}/pivot"),
+    # Rows are dealt by the buckets' own hash first, so that each bucket is one file.
+    pivot = model.pivot_by_token().repartition(buckets, "token")
+    table = _table_name(path)
+    pivot.write.bucketBy(buckets, "token").sortBy("token").option("path", f"{path}/pivot").saveAsTable(table)
+    n_messages = sum((F.coalesce(f"df_{i}", F.lit(0)) for i in range(model.n_classes)), F.lit(0))
+    spark.table(table).where(n_messages >= COMMON_SHARE * model.n_messages).write.parquet(f"{path}/common")
+    return read_model(spark, path)
+
+
+def _table_name(path: str) -> str:
+    return f"kestrel_words_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
+def read_model(spark: SparkSession, path: str) -> bayes.NaiveBayesModel:
+    """A model stored by :func:`store_model`, in this session or an earlier one."""
+    buckets = spark.read.parquet(f"{path}/layout").first()["buckets"]
+    model = bayes.from_tables(spark.read.parquet(f"{path}/classes"), spark.read.parquet(f"{path}/words"))
+    columns = ", ".join(["token STRING", *(f"df_{i} BIGINT" for i in range(model.n_classes))])
+    table = _table_name(path)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"CLUSTERED BY (token) SORTED BY (token) INTO {buckets} BUCKETS LOCATION '{path}/pivot'"
     )
+    model.pivot, model.common = spark.table(table), spark.read.parquet(f"{path}/common")
+    return model
 
 
 def classify_batch(batch: DataFrame, model: bayes.NaiveBayesModel) -> DataFrame:
@@ -129,7 +159,7 @@ def spam_rate_watermarked_stream(
         .dropDuplicatesWithinWatermark(["msg_id"])
     )
     words = stream.select("msg_id", "received_at", F.explode_outer(tokens("text")).alias("token"))
-    joined = words.join(model.pivot_by_token(), "token", "left")
+    joined = bayes.with_word_counts(words, model)
     n, k = float(model.n_messages), float(model.n_classes)
     aggs = [F.count("token").alias("m")]
     for i, s in enumerate(model.stats):
