@@ -222,11 +222,21 @@ def _choice_key(score: Column, label: int) -> Column:
     return F.struct(rounded.alias("key"), F.lit(label).cast("long").alias("label"), score.alias("score"))
 
 
-def _best(model: NaiveBayesModel, variant: str) -> Column:
-    keys = [_choice_key(F.col(f"{variant}_{i}"), s.label) for i, s in enumerate(model.stats)]
+def best_choice(scores: list[Column], labels: list[int]) -> Column:
+    """Struct of the winning class's ``label`` and ``score``, ties to the lowest label."""
+    keys = [_choice_key(score, label) for score, label in zip(scores, labels)]
     return keys[0] if len(keys) == 1 else F.least(*keys)
 
 
+def best_label(scores: list[Column], labels: list[int]) -> Column:
+    """The class with the highest score, ties to the lowest label; a null score is the lowest."""
+    return best_choice(scores, labels).getField("label")
+
+
+def _best(model: NaiveBayesModel, variant: str) -> Column:
+    return best_choice([F.col(f"{variant}_{i}") for i in range(model.n_classes)], model.labels)
+
+
 def predicted_label(model: NaiveBayesModel, variant: str) -> Column:
     """The winning class of a :func:`score_wide` row, ties to the lowest label."""
     return _best(model, variant).getField("label")

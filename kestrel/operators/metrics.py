@@ -21,11 +21,11 @@ def mean_squared_error(scored: DataFrame, prediction: str = "prediction", actual
     )
 
 
-def confusion_counts(scored: DataFrame, actual: str, prediction: str, positive=1) -> DataFrame:
-    """One row ``(n, tp, fp, fn, tn)``; any actual value other than ``positive`` is negative."""
+def confusion_counts(scored: DataFrame, actual: str, prediction: str, positive=1, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``(*by, n, tp, fp, fn, tn)``, one row for each group; any actual value other than ``positive`` is negative."""
     pos_a = F.coalesce(F.col(actual) == F.lit(positive), F.lit(False))
     pos_p = F.coalesce(F.col(prediction) == F.lit(positive), F.lit(False))
-    return scored.agg(
+    return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(pos_a & pos_p).alias("tp"),
         F.count_if(~pos_a & pos_p).alias("fp"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import is_blank, tokens
-from kestrel.operators import bayes, multinomial_bayes, sketches
+from kestrel.operators import backtest, bayes, multinomial_bayes, sketches, thresholds
 from kestrel.operators import text_counts as tc
 from kestrel.operators.metrics import confusion_counts, with_rates
 from kestrel.operators.ordering import rank_by_keys
@@ -25,6 +25,7 @@ from kestrel.sources.messages import (
 )
 
 HOLDOUT_TRAIN_PERCENT = 75
+HAM, SPAM = 0, 1
 
 # The query text of the single-message smoothing example.
 DEFAULT_QUERY_TEXT = "Your parcel is waiting , confirm the address today !"
@@ -296,6 +297,33 @@ def spam_classifier_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multinomial_bayes.predict(held_out, multinomial_bayes.train(train))
 
 
+def spam_weekly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a filter that is retrained every Monday would have done in each week."""
+    labelled = tc.with_tokens(labelled_messages(read_messages(spark, tables_dir), "loaded_at"))
+    weekly = labelled.select(backtest.week_of("loaded_at").alias("week"), "msg_id", "label", "tokens")
+    return backtest.weekly_metrics(backtest.weekly_predictions(weekly))
+
+
+def spam_filter_thresholds(spark: SparkSession, tables_dir: str, per_mille: tuple[int, ...] = (1, 10, 50)) -> DataFrame:
+    """For each tolerated share of flagged ham, the score to ask for and the spam that it catches.
+
+    The score is a held-out message's smoothed log score for spam minus that for ham, without
+    the classes' common denominator, rounded to 9 decimals.
+    """
+    train, held_out = holdout_split(training_messages(spark, tables_dir), labelled_ids(spark, tables_dir))
+    model = bayes.train(train, labels=(HAM, SPAM))
+    ham, spam = (f"smoothed_{model.labels.index(label)}" for label in (HAM, SPAM))
+    wide = bayes.score_wide(held_out, model, variants=("smoothed",))
+    scores = wide.select(F.round(F.col(spam) - F.col(ham), bayes.TIE_DECIMALS).alias("score"), (F.col("label") == SPAM).alias("wanted")).persist()
+    try:
+        n_spam, n_ham = scores.agg(F.count_if("wanted"), F.count_if(~F.col("wanted"))).first()
+        cuts = thresholds.lowest_scores(scores, [share * n_ham // 1000 for share in per_mille])
+    finally:
+        scores.unpersist()
+    rows = [(share, cut.threshold, cut.wrong, cut.right, cut.right / n_spam if n_spam else None) for share, cut in zip(per_mille, cuts)]
+    return spark.createDataFrame(rows, "per_mille int, threshold double, ham_flagged bigint, spam_flagged bigint, recall double")
+
+
 # ---------------------------------------------------------------- validation and stored models
 
 

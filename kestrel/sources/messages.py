@@ -29,10 +29,10 @@ def read_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "classes"))
 
 
-def labelled_messages(messages: DataFrame) -> DataFrame:
-    """One row per labelled msg_id: ``(msg_id, label, text)``; null text is kept as null."""
+def labelled_messages(messages: DataFrame, *extra: str) -> DataFrame:
+    """One row per labelled msg_id: ``(msg_id, label, text, *extra)``; null text is kept as null."""
     return (
-        messages.select("msg_id", "label", "text")
+        messages.select("msg_id", "label", "text", *extra)
         .where(F.col("label").isNotNull())
         .distinct()
     )
