@@ -35,6 +35,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
+# A Newton step that moves no row's margin by this much ends a fit. Steps towards a minimum at
+# infinity move some margin by about 1, however far they have come.
+SEPARATING_STEP = 1e-2
+# Rows that touch the border between the classes move by rounding errors only.
+TOUCHING = 1e-8
 
 
 @dataclass(frozen=True)
@@ -160,6 +165,31 @@ def least_squares(m: Moments) -> np.ndarray:
     return theta
 
 
+def centred_moments(train: DataFrame, test: DataFrame, features: list[str], label: str) -> tuple[Moments, Moments | None]:
+    """Moments of training and test rows, all columns less their training means.
+
+    A fit with an intercept is not changed by this, and large offsets of a column no longer
+    hide how it varies. The second is None without test rows.
+    """
+    columns = [*features, label]
+    means = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    if means[label] is None:
+        raise ValueError("no training rows")
+    less_means = lambda df: df.select(*[(F.col(c).cast("double") - F.lit(means[c])).alias(c) for c in columns])
+    return moments(less_means(train), features, label), None if test.isEmpty() else moments(less_means(test), features, label)
+
+
+def without(m: Moments, place: int) -> Moments:
+    """The moments of all features but one."""
+    kept = np.delete(np.arange(len(m.zy)), place)
+    return Moments(n=m.n, zz=m.zz[np.ix_(kept, kept)], zy=m.zy[kept], yy=m.yy)
+
+
+def mse_of(m: Moments, theta: np.ndarray) -> float:
+    """Mean squared error of weights on the rows that the moments describe."""
+    return max(0.0, float(m.yy - 2 * theta @ m.zy + theta @ m.zz @ theta))
+
+
 def linear_residual(features: list[str], label: str, theta: np.ndarray) -> Column:
     z = _z(features)
     pred = sum((zi * F.lit(float(t)) for zi, t in zip(z, theta)), F.lit(0.0))
@@ -246,6 +276,13 @@ def _logistic_pass(df: DataFrame, features: list[str], label: str, theta: np.nda
     return row["loss"] / n, grad, hess
 
 
+def _direction_margins(df: DataFrame, features: list[str], label: str, direction: np.ndarray) -> tuple[float, float]:
+    """Least and greatest change, over all rows, of how far a row lies on the side of its class."""
+    towards_class = f"(2.0D * y - 1.0D) * ({_margin_sql(direction)})"
+    row = _z_columns(df, features, label).selectExpr(f"min({towards_class}) AS least", f"max({towards_class}) AS most").first()
+    return row["least"], row["most"]
+
+
 def logistic_optimum(
     df: DataFrame,
     features: list[str],
@@ -255,46 +292,34 @@ def logistic_optimum(
 ) -> np.ndarray:
     """Unregularised logistic weights at the minimum of the mean log-loss (damped Newton).
 
-    Each iteration is one aggregate. Separable classes have no finite minimum:
-    the loss then falls towards zero while the weights grow without bound, and
-    the fit fails with an error instead of returning arbitrary large weights.
+    Each iteration is one aggregate. There is no finite minimum if some direction moves no row
+    away from its class and some rows towards it, whether or not the classes touch: then the
+    loss falls for ever along it. Newton steps settle on such a direction and keep their length,
+    so once the gradient is small, the last step is tried on every row. A direction that
+    separates the classes fails the fit. Otherwise the fit ends when steps hardly move any row.
+    Both tests depend on the rows' margins only, so the units of the features do not matter.
     """
-    theta = _newton(df, features, label, tolerance, max_iterations)
-    # A finite minimiser misclassifies at least one row; weights that classify
-    # every row correctly only reduce the loss further as they grow.
-    margin = logistic_margin(features, theta)
-    y = F.col(label).cast("double")
-    misclassified = ((y == 1.0) & (margin <= 0)) | ((y != 1.0) & (margin >= 0))
-    wrong = df.select(misclassified.alias("w")).agg(
-        F.count_if("w").alias("n")
-    ).first()["n"]
-    if wrong == 0:
-        raise ValueError("the classes are separable: the log-loss has no finite minimum")
-    return theta
-
-
-def _newton(df: DataFrame, features: list[str], label: str, tolerance: float, max_iterations: int) -> np.ndarray:
-    k = len(features) + 1
-    theta = np.zeros(k)
+    theta = np.zeros(len(features) + 1)
     loss, grad, hess = _logistic_pass(df, features, label, theta)
     for _ in range(max_iterations):
-        if not np.all(np.isfinite(grad)):
+        if not (np.all(np.isfinite(grad)) and np.all(np.isfinite(hess))):
             raise ValueError("the logistic fit became non-finite")
-        if np.max(np.abs(grad)) <= tolerance:
-            return theta
-        if loss < 1e-10 or np.max(np.abs(theta)) > 1e8:
-            raise ValueError("the classes are separable: the log-loss has no finite minimum")
-        try:
-            direction = np.linalg.solve(hess + 1e-300 * np.eye(k), grad)
-        except np.linalg.LinAlgError:
-            direction = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        scale = np.sqrt(np.maximum(np.diag(hess), 0.0))
+        scale[scale == 0] = 1.0
+        direction = np.linalg.lstsq(hess / np.outer(scale, scale), grad / scale, rcond=1e-15)[0] / scale
+        if np.max(np.abs(grad / scale)) <= 1e-3 or np.max(np.abs(grad)) <= tolerance:
+            least, most = _direction_margins(df, features, label, -direction)
+            if most >= SEPARATING_STEP and least >= -TOUCHING * most:
+                raise ValueError("the classes are separable: the log-loss has no finite minimum")
+            if max(most, -least) < SEPARATING_STEP and np.max(np.abs(grad)) <= tolerance:
+                return theta
         t = 1.0
         while True:
             candidate = theta - t * direction
             c_loss, c_grad, c_hess = _logistic_pass(df, features, label, candidate)
             if np.isfinite(c_loss) and c_loss <= loss - 1e-4 * t * float(grad @ direction):
                 break
-            if np.isfinite(c_loss) and c_loss <= loss and np.max(np.abs(c_grad)) < np.max(np.abs(grad)):
+            if np.isfinite(c_loss) and np.max(np.abs(c_grad / scale)) < np.max(np.abs(grad / scale)):
                 break
             t /= 2.0
             if t < 1e-10:
@@ -302,6 +327,4 @@ def _newton(df: DataFrame, features: list[str], label: str, tolerance: float, ma
                     return theta
                 raise ValueError("the logistic fit stopped making progress before converging")
         theta, loss, grad, hess = candidate, c_loss, c_grad, c_hess
-    if np.max(np.abs(grad)) <= max(tolerance, 1e-6):
-        return theta
-    raise ValueError("the classes are separable or the fit did not converge")
+    raise ValueError("the logistic fit did not converge")

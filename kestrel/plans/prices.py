@@ -213,6 +213,19 @@ def price_regressor_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _linear_test_predictions(split, rg.least_squares(m)).select(*KEYS, "prediction")
 
 
+def price_feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test error of the exact price fit with all features, and without each in turn.
+
+    All twelve fits and errors follow from the moments of the training and the test lines.
+    """
+    split = _split(spark, tables_dir, LINEAR_PERCENT)
+    train, test = rg.centred_moments(split.train, split.test, LINEAR_FEATURES, LINEAR_LABEL)
+    fits = {"none": (train, test)} | {name: (rg.without(train, i), test and rg.without(test, i)) for i, name in enumerate(LINEAR_FEATURES)}
+    weights = {name: rg.least_squares(fitted) for name, (fitted, _) in fits.items()}
+    rows = [(name, rg.mse_of(judged, weights[name]) if judged else None) for name, (_, judged) in fits.items()]
+    return spark.createDataFrame(rows, "left_out string, test_mse double")
+
+
 # ---------------------------------------------------------------- logistic fireplace fit
 
 
