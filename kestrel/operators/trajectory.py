@@ -22,8 +22,8 @@ steps as one system of equations (a parallel-in-time Newton iteration):
 
 Only (W x (d+1))-sized arrays travel: the guessed iterates go out as a
 broadcast and the per-task gradient sums are combined with a tree reduction.
-The training rows stay in executor memory as NumPy blocks for the whole fit;
-they are rebuilt from their lineage if an executor is lost. Iterates are saved
+The training rows stay in executor memory for the whole fit, as NumPy blocks of one
+Arrow batch each; they are rebuilt from their lineage if an executor is lost. Iterates are saved
 about every 10,000 steps (at the given marks when there are any) and at the
 end, so a stopped fit resumes from the last save.
 """
@@ -31,8 +31,10 @@ end, so a stopped fit resumes from the last save.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +52,19 @@ SAVE_EVERY_STEPS = 10_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _to_block(rows):
-    data = [tuple(r) for r in rows]
-    if not data:
-        return iter([])
-    arr = np.asarray(data, dtype=np.float64)
-    x = np.hstack([arr[:, :-1], np.ones((arr.shape[0], 1))])
-    return iter([(x, arr[:, -1].copy())])
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch as the bytes of one matrix, so that no row becomes a Python object."""
+    for batch in batches:
+        matrix = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        yield pa.RecordBatch.from_pydict({"rows": [matrix.tobytes()]})
+
+
+def _unpack(packed: bytes, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features with a constant 1, and labels, of one batch."""
+    matrix = np.frombuffer(packed).reshape(-1, k).copy()
+    y = matrix[:, -1].copy()
+    matrix[:, -1] = 1.0
+    return matrix, y
 
 
 def _sigmoid_inplace(z: np.ndarray) -> np.ndarray:
@@ -105,8 +113,9 @@ class _Evaluator:
         # Every core should hold a share of the rows: small inputs often arrive
         # as a single partition, which would serialise the whole fit.
         rows = spread(df.select(*cols))
-        self.blocks = rows.rdd.mapPartitions(_to_block).persist(StorageLevel.MEMORY_AND_DISK)
-        self.k = len(features) + 1
+        self.k = k = len(features) + 1
+        packed = rows.toDF(*[f"c{i}" for i in range(k)]).mapInArrow(_pack, "rows binary")
+        self.blocks = packed.rdd.map(lambda r: _unpack(r["rows"], k)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __call__(self, points: np.ndarray, anchors: np.ndarray):
         bp = self.sc.broadcast(points)
