@@ -11,8 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kestrel.llm import decontamination, ngram_join, personal_data, piece_bpe, quality_rules
 from kestrel.session import scratch_path, table_path
 
-#: Name of the column that tells rows apart within a stage.
-ROW = "row_of_stage"
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and the name of its column.
+
+    The numbers are written with the rows. Spark would number them anew each time it reads them,
+    and perhaps differently, as executors come and go.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    path = scratch_path(spark, "numbered")
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,17 +33,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-equal documents; rows without words stay."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
-    linked = ngram_join.link_documents(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    return rows.join(linked.where("doc_id = class_id").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*(f"`{c}`" for c in docs.columns))
+    rows, row = _numbered(spark, docs)
+    linked = ngram_join.link_documents(rows.select(F.col(row).alias("doc_id"), "text"))
+    return rows.join(linked.where("doc_id = class_id").select(F.col("doc_id").alias(row)), row, "left_semi").select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows, row = _numbered(spark, docs)
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = decontamination.find_items(rows.select(F.col(ROW).alias("doc_id"), "text"), items)
-    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    found = decontamination.find_items(rows.select(F.col(row).alias("doc_id"), "text"), items)
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
