@@ -2,8 +2,9 @@
 
 A gear rolling hash over the last characters decides where a text is cut, so equal passages
 are cut at equal places wherever they stand, and an insertion only changes the chunks around
-it. Chunks are identified by digest. Neighbouring chunks that also occur elsewhere are joined
-to passages; short ones are chance and are left alone.
+it. Each pair of neighbouring chunks is identified by a digest. Chunks are joined to a passage
+only where they are neighbours elsewhere too, so that short pieces which occur in different
+places form none. Short passages are chance and are left alone.
 
 Only digests and places are shuffled, never texts. A digest that very many documents share
 is counted by partial sums, and matched in a join that Spark can split.
@@ -22,10 +23,10 @@ from kestrel.session import checkpoint_dir
 
 #: Characters that decide on a cut.
 REACH = 16
-#: Of the hash of these, so many bits must be zero: every 16th place is a candidate.
-ZERO_BITS = 4
+#: Of the hash of these, so many bits must be zero: every 32nd place is a candidate.
+ZERO_BITS = 5
 #: Candidates nearer than this to the candidate before are no cut; longer chunks are cut up.
-SHORTEST, LONGEST = 8, 256
+SHORTEST, LONGEST = 16, 256
 PASSAGES = "doc_id long, repeated_chars long, removed_chars long, passages array<struct<start:int,end:int,removed:boolean>>"
 
 
@@ -53,11 +54,11 @@ def cuts(chars: np.ndarray) -> np.ndarray:
 
 
 def chunk_digests(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """End and 64-bit digest of each chunk of a text."""
+    """End of each chunk of a text, and the 64-bit digest of each with its next; one chunk stands alone."""
     data = text.encode("utf-32-le")
     ends = cuts(np.frombuffer(data, dtype=np.uint32))
     view, places = memoryview(data), [0, *(4 * ends).tolist()]
-    digests = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(places, places[1:])), dtype=np.uint64, count=len(ends))
+    digests = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(places, places[2:] or places[1:])), dtype=np.uint64)
     return ends.astype(np.int32), digests.view(np.int64)
 
 
@@ -76,11 +77,18 @@ def _chunked(docs: DataFrame) -> DataFrame:
     return chunks.withColumn("doc_id", F.when(F.col("doc_id") != -(2**63), F.col("doc_id")))
 
 
-def _passages(start: np.ndarray, end: np.ndarray, removed: np.ndarray, least: int) -> list[dict]:
-    """Join touching chunks with the same fate, in passages of at least ``least`` characters."""
-    order = np.argsort(start)
-    start, end, removed = start[order], end[order], removed[order]
-    apart = np.concatenate([[True], start[1:] != end[:-1]])
+def _passages(start: np.ndarray, middle: np.ndarray, end: np.ndarray, removed: np.ndarray, least: int) -> list[dict]:
+    """Join pairs that share a chunk to passages of at least ``least`` characters.
+
+    A chunk is removed if every pair that holds it is.
+    """
+    after = np.flatnonzero(middle < end)
+    starts, which = np.unique(np.concatenate([start, middle[after]]), return_inverse=True)
+    ends, kept, tied = np.zeros_like(starts), np.zeros(len(starts), bool), np.zeros(len(starts), bool)
+    ends[which] = np.concatenate([middle, end[after]])
+    np.logical_or.at(kept, which, ~np.concatenate([removed, removed[after]]))
+    tied[which[len(start) :]] = True
+    start, end, removed, apart = starts, ends, ~kept, ~tied
     passage = np.cumsum(apart) - 1
     first = np.flatnonzero(apart)
     last = np.append(first[1:], len(start)) - 1
@@ -101,19 +109,21 @@ def find_repeated_passages(docs: DataFrame, min_chars: int = 100) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     chunks = _chunked(docs).checkpoint().withColumn("row", F.monotonically_increasing_id())
-    places = chunks.select("row", "doc_id", F.posexplode(F.arrays_zip("digests", "ends")).alias("i", "chunk"), "ends").select(
-        "row", "doc_id", "chunk.digests", F.coalesce(F.get("ends", F.col("i") - 1), F.lit(0)).alias("start"), F.col("chunk.ends").alias("end")
+    end_at = lambda place: F.get("ends", place)
+    places = chunks.select("row", "doc_id", F.posexplode("digests").alias("i", "digest"), "ends").select(
+        "row", "doc_id", "digest", F.coalesce(end_at(F.col("i") - 1), F.lit(0)).alias("start"), end_at(F.col("i")).alias("middle"),
+        F.coalesce(end_at(F.col("i") + 1), end_at(F.col("i"))).alias("end"),
     )
     place = F.struct("doc_id", "row", "start")
-    shared = places.groupBy("digests").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    repeats = places.join(shared, "digests").select("row", "doc_id", F.struct("start", "end", (place != F.col("first")).alias("removed")).alias("chunk"))
+    shared = places.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    repeats = places.join(shared, "digest").select("row", "doc_id", F.struct("start", "middle", "end", (place != F.col("first")).alias("removed")).alias("chunk"))
 
     def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [_passages(*map(np.asarray, (s, e, r)), min_chars) for s, e, r in zip(frame["starts"], frame["ends"], frame["removed"])]
+            found = [_passages(*map(np.asarray, spans), min_chars) for spans in zip(*(frame[c] for c in ("starts", "middles", "ends", "removed")))]
             size = lambda spans, all_: sum(s["end"] - s["start"] for s in spans if all_ or s["removed"])
             out = pd.DataFrame({"doc_id": frame["doc_id"].array, "repeated_chars": [size(x, True) for x in found], "removed_chars": [size(x, False) for x in found], "passages": found})
             yield out[out["repeated_chars"] > 0]
 
     by_row = repeats.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.collect_list("chunk").alias("chunks"))
-    return by_row.select("doc_id", F.col("chunks.start").alias("starts"), F.col("chunks.end").alias("ends"), F.col("chunks.removed").alias("removed")).mapInPandas(join, PASSAGES)
+    return by_row.select("doc_id", F.col("chunks.start").alias("starts"), F.col("chunks.middle").alias("middles"), F.col("chunks.end").alias("ends"), F.col("chunks.removed").alias("removed")).mapInPandas(join, PASSAGES)
