@@ -12,6 +12,7 @@ Everything is DataFrame expressions; shuffles carry entities, words and counts,
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -28,6 +29,8 @@ PATTERNS = {
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 #: Stands for a mention while the words beside it are counted: a code point that no text may use.
 MENTION = "\ufdd0"
+#: Elements of a part of a long array.
+PART = 256
 #: Most rows about single texts that are sent to every executor.
 MOST_BROADCAST = 100_000
 
@@ -48,19 +51,39 @@ CHECKS = {
 }
 
 
-def _located(text: Column, found: Column, pattern: str, kind: str) -> Column:
-    """Spans of the matches: their places follow from the texts between them."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """0, then what each value makes of the result before it; for short arrays of integers."""
+    last = lambda results: F.coalesce(F.element_at(results, -1), F.lit(0))
+    return F.aggregate(values, F.array(F.lit(0)), lambda results, value: F.concat(results, F.array(merge(last(results), F.coalesce(value, F.lit(0))))))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(f"array<{SPAN}>").alias("spans"))
 
-    with_value = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    return F.when(F.size(found) > 0, F.aggregate(with_value, start, step, lambda state: state["spans"])).otherwise(F.array().cast(f"array<{SPAN}>"))
+def _with_running(df: DataFrame, values: str, name: str, merge: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add what ``merge`` makes of all earlier ``values``, for each of them.
+
+    An array cannot grow by one element without being copied. So it is built in short parts,
+    and then the parts' own results are carried over, which takes little more than one step for
+    each value, however long the array is.
+    """
+    part = lambda i: F.slice(values, i * PART + 1, F.lit(PART))
+    return (
+        df.withColumn("parts", F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / PART).cast("int")), lambda i: _running(part(i), merge)))
+        .withColumn("carried", _running(F.transform("parts", lambda p: F.element_at(p, -1)), merge))
+        .withColumn("both", F.arrays_zip("parts", F.slice("carried", F.lit(1), F.size("parts")).alias("before")))
+        .withColumn(name, F.flatten(F.transform("both", lambda b: F.transform(F.slice(b["parts"], F.lit(1), F.size(b["parts"]) - 1), lambda v: merge(v, b["before"])))))
+        .drop("parts", "carried", "both")
+    )
+
+
+def _with_spans(df: DataFrame, pattern: str, kind: str, name: str) -> DataFrame:
+    """Add the spans of a pattern's matches in ``text``: their places follow from the texts between them."""
+    pairs = F.zip_with(F.split("text", pattern, -1), "values", lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    widths = F.transform("pairs", lambda pair: pair["gap"] + F.length(pair["value"]))
+    begin = lambda pair: pair["before"] + pair["pairs"]["gap"]
+    span = lambda pair: F.struct(F.lit(kind).alias("kind"), begin(pair).alias("start"), (begin(pair) + F.length(pair["pairs"]["value"])).alias("end"), pair["pairs"]["value"].alias("value"))
+    found = df.withColumn("values", F.coalesce(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.array().cast("array<string>")))
+    found = found.withColumn("pairs", F.when(F.size("values") > 0, F.filter(pairs, lambda pair: pair["value"].isNotNull())).otherwise(F.array().cast("array<struct<gap:int,value:string>>")))
+    placed = _with_running(found.withColumn("widths", widths), "widths", "before", lambda a, b: a + b)
+    return placed.withColumn(name, F.transform(F.arrays_zip("pairs", "before"), span)).drop("values", "pairs", "widths", "before")
 
 
 def find_identifiers(texts: DataFrame) -> DataFrame:
@@ -68,10 +91,10 @@ def find_identifiers(texts: DataFrame) -> DataFrame:
 
     Places count code points; the end is exclusive. Null texts have no span.
     """
-    matched = texts.withColumns({f"found_{k}": F.coalesce(F.regexp_extract_all("text", F.lit(p), F.lit(0)), F.array().cast("array<string>")) for k, p in PATTERNS.items()})
-    checked = lambda spans, check: F.filter(spans, lambda s: check(s["value"]))
-    spans = [checked(_located(F.col("text"), F.col(f"found_{k}"), p, k), CHECKS[k]) for k, p in PATTERNS.items()]
-    return matched.withColumn("identifiers", F.concat(*spans)).drop(*(f"found_{k}" for k in PATTERNS))
+    for kind, pattern in PATTERNS.items():
+        texts = _with_spans(texts, pattern, kind, f"found_{kind}")
+    checked = lambda kind: F.filter(f"found_{kind}", lambda s: CHECKS[kind](s["value"]))
+    return texts.withColumn("identifiers", F.concat(*map(checked, PATTERNS))).drop(*(f"found_{k}" for k in PATTERNS))
 
 
 def _for_broadcast(small: DataFrame) -> DataFrame:
@@ -117,28 +140,28 @@ def find_personal_data(docs: DataFrame, min_texts: int = 5) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     key = F.xxhash64("text").alias("key")
     text = F.col("text")
+    # For an inner explode Spark would build each array a second time, in a filter for empty ones.
     mentions = (
-        find_identifiers(docs.select("text")).select(key, F.explode(F.array_distinct(F.transform("identifiers", lambda s: s["value"]))).alias("value"))
-        .distinct().checkpoint()
+        find_identifiers(docs.select("text")).select(key, F.explode_outer(F.array_distinct(F.col("identifiers.value"))).alias("value"))
+        .where("value is not null").distinct().checkpoint()
     )
     copies = docs.where("text is not null").groupBy(key).agg(F.count("*").alias("copies")).checkpoint()
     repeated = _for_broadcast(copies.where("copies > 1"))
     texts = docs.where("text is not null").select("text", key).join(repeated, "key", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
     often = F.col("n") >= min_texts
-    of_word = _texts_with(texts.select("share", F.explode(F.array_distinct(words_of(text))).alias("word")), "word").where(often)
+    of_word = _texts_with(texts.select("share", F.explode_outer(F.array_distinct(words_of(text))).alias("word")).where("word is not null"), "word").where(often)
     of_value = mentions.groupBy("value").agg(F.count("*").alias("n")).where(often)
     entities = _for_broadcast(mentions.join(of_value, "value").groupBy("key").agg(F.collect_set("value").alias("values")).checkpoint())
     others = F.aggregate("values", text, lambda rest, value: F.replace(rest, value, F.lit(MENTION)))
     beside = F.filter(F.array_distinct(words_of(others)), lambda word: ~F.contains(word, F.lit(MENTION)))
-    met = texts.join(entities, "key").select("share", "values", F.explode(beside).alias("word")).select("share", "word", F.explode("values").alias("value"))
+    met = texts.join(entities, "key").select("share", "values", F.explode_outer(beside).alias("word")).where("word is not null").select("share", "word", F.explode("values").alias("value"))
     pairs = _texts_with(met, "value", "word").where(often)
     disclosing = disclosing_words(pairs, of_value, of_word, copies.count())
     wanted = _for_broadcast(mentions.join(disclosing, "value").groupBy("key").agg(F.collect_set("word").alias("wanted")).checkpoint())
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", key)
-    joined = find_identifiers(rows).join(wanted, "key", "left")
-    every = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    terms = F.filter(_located(text, every, r"[^\x20\x09-\x0D]+", "term"), lambda s: F.array_contains("wanted", s["value"]))
-    return joined.select("row", "identifiers", F.when(F.col("wanted").isNotNull(), terms).otherwise(F.array().cast(f"array<{SPAN}>")).alias("terms"))
+    joined = find_identifiers(rows).join(wanted, "key", "left").withColumn("text", F.when(F.col("wanted").isNotNull(), text))
+    terms = F.filter("every", lambda s: F.array_contains("wanted", s["value"]))
+    return _with_spans(joined, r"[^\x20\x09-\x0D]+", "term", "every").select("row", "identifiers", F.coalesce(terms, F.array().cast(f"array<{SPAN}>")).alias("terms"))
 
 
 def span_list(spans: Column) -> Column:
@@ -151,15 +174,19 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     All columns stay. Of spans that overlap, the first gives the mark and all are removed.
     """
-    found = find_personal_data(docs).withColumn("spans", F.sort_array(F.transform(F.concat("identifiers", "terms"), lambda s: F.struct(s["start"], s["end"], s["kind"]))))
+    spans = F.sort_array(F.transform(F.concat("identifiers", "terms"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    found = find_personal_data(docs).select("row", spans.alias("spans")).withColumn("ends", F.col("spans.end"))
+    # Where the text was last covered before each span; a span that begins earlier leaves no mark.
+    covered = _with_running(found, "ends", "covered", lambda a, b: F.greatest(a, b)).withColumn("marks", F.filter(F.arrays_zip("spans", "covered"), lambda m: m["spans"]["start"] >= m["covered"]))
+    # A place in a text is found by counting from its start. So the text is first cut into stretches of many marks.
     text = F.col("row.text")
-
-    def step(state: Column, span: Column) -> Column:
-        begin, end, kind = span["start"], span["end"], span["kind"]
-        added = F.concat(F.substring(text, state["at"] + 1, begin - state["at"]), F.lit("["), F.upper(kind), F.lit("]"))
-        return F.struct(F.greatest(state["at"], end).alias("at"), F.when(begin >= state["at"], F.concat(state["out"], added)).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    masked = F.when(F.size("spans") > 0, masked).otherwise(text)
-    return found.select(*(masked.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+    stretch = lambda i: F.slice("marks", i * PART + 1, F.lit(PART))
+    cut = lambda marks: F.struct(marks.alias("marks"), F.get(marks, F.lit(0))["covered"].alias("from"), F.element_at(marks, -1)["spans"]["start"].alias("to"))
+    stretches = F.transform(F.transform(F.sequence(F.lit(0), F.floor((F.size("marks") - 1) / PART).cast("int")), stretch), cut)
+    with_text = F.transform("stretches", lambda s: F.struct(s["marks"].alias("marks"), s["from"].alias("from"), F.substring(text, s["from"] + 1, s["to"] - s["from"]).alias("text")))
+    piece = lambda m, s: F.concat(F.substring(s["text"], m["covered"] - s["from"] + 1, m["spans"]["start"] - m["covered"]), F.lit("["), F.upper(m["spans"]["kind"]), F.lit("]"))
+    joined = F.array_join(F.transform("stretches", lambda s: F.array_join(F.transform(s["marks"], lambda m: piece(m, s)), "")), "")
+    rest = F.substring(text, F.array_max("ends") + 1, F.length(text))
+    masked = covered.withColumn("stretches", F.when(F.size("marks") > 0, stretches)).withColumn("stretches", with_text)
+    masked = masked.select("row", F.when(F.size("spans") > 0, F.concat(joined, rest)).otherwise(text).alias("masked"))
+    return masked.select(*(F.col("masked").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
