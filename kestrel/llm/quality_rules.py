@@ -162,8 +162,10 @@ def language_references(profiles: DataFrame, limits: DivergenceLimits = Divergen
         .where(F.col("n") >= LEAST_TEXTS).collect()
     )
     scaled = lambda values: [v / (sum(values) or 1.0) for v in values]
-    references = [(r["language"], *(scaled([r[c] for c in columns]) for columns in names.values())) for r in rows]
-    return profiles.sparkSession.createDataFrame(references, "language string, kinds_reference array<double>, common_reference array<double>")
+    numbers = lambda values, name: F.array(*map(F.lit, scaled(values))).alias(f"{name}_reference")
+    references = [F.struct(F.lit(r["language"]).alias("language"), *(numbers([r[c] for c in columns], name) for name, columns in names.items())) for r in rows]
+    table = F.array(*references).cast("array<struct<language:string,kinds_reference:array<double>,common_reference:array<double>>>")
+    return profiles.sparkSession.range(1).select(F.inline(table))
 
 
 def _distance(name: str) -> Column:
