@@ -81,7 +81,7 @@ def _rotation(centred: np.ndarray, axes: np.ndarray, seed: int, steps: int = 30)
 def learn_codes(sample: np.ndarray, n_vectors: int, least: float, recall: float = RECALL) -> Codes:
     """Learn from one half of the unit vectors, and judge by the other half.
 
-    Blocks have two to four times as many values as there are vectors.
+    Blocks have 8 to 16 times as many values as there are vectors.
     """
     learned, sample = sample[::2], sample[1::2] if len(sample) > 1 else sample
     mean = learned.mean(axis=0)
@@ -90,7 +90,7 @@ def learn_codes(sample: np.ndarray, n_vectors: int, least: float, recall: float
     noise -= (noise * sample).sum(axis=1, keepdims=True) * sample
     length = np.linalg.norm(noise, axis=1, keepdims=True)
     partners = least * sample + np.sqrt(1 - least**2) * noise / np.where(length > 1e-9, length, 1.0)
-    codes = Codes(mean, [], min(axes.shape[1], n_vectors.bit_length() + 1, 40))
+    codes = Codes(mean, [], min(axes.shape[1], n_vectors.bit_length() + 3, 40))
     met = np.zeros(len(sample), bool)
     while met.mean() < recall:
         codes.rotations.append(_rotation(learned - mean, axes, len(codes.rotations)))
