@@ -137,7 +137,7 @@ def train(train_messages: DataFrame, labels: tuple[int, ...] = ()) -> NaiveBayes
             F.sum(F.when(F.col("label") == F.lit(s.label), F.lit(1))).cast("long").alias(f"df_{i}")
             for i, s in enumerate(stats)
         ]
-    )
+    ) if stats else present.select("token")
     return NaiveBayesModel(classes=classes, words=words, stats=stats, pivot=pivot)
 
 

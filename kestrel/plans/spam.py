@@ -7,11 +7,13 @@ null text counts as empty. Held-out evaluation splits them by ascending
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import is_blank, tokens
-from kestrel.operators import backtest, bayes, multinomial_bayes, sketches, thresholds
+from kestrel.operators import backtest, bayes, label_review, multinomial_bayes, sender_history, sketches, smoothing_search, spam_reasons, thresholds
 from kestrel.operators import text_counts as tc
 from kestrel.operators.metrics import confusion_counts, with_rates
 from kestrel.operators.ordering import rank_by_keys
@@ -226,6 +228,11 @@ def sender_spam_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def inbox_spam_reasons(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The words that spoke most strongly for spam in each inbox message predicted as spam."""
+    return spam_reasons.strongest_words(inbox_messages(spark, tables_dir), _model(spark, tables_dir), SPAM, HAM, n)
+
+
 def nb_classify_one_text(
     spark: SparkSession, tables_dir: str, q: str = DEFAULT_QUERY_TEXT, variant: str = "smoothed"
 ) -> DataFrame:
@@ -324,6 +331,40 @@ def spam_filter_thresholds(spark: SparkSession, tables_dir: str, per_mille: tupl
     return spark.createDataFrame(rows, "per_mille int, threshold double, ham_flagged bigint, spam_flagged bigint, recall double")
 
 
+def spam_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the multinomial learner and the three word-presence rules per sender domain.
+
+    The domain is what follows the last @ of the sender; senders without one share a null domain.
+    """
+    labelled = tc.with_tokens(labelled_messages(read_messages(spark, tables_dir), "sender"))
+    train, held_out = holdout_split(labelled, labelled_ids(spark, tables_dir))
+    after_last_at = F.when(F.contains("sender", F.lit("@")), F.substring_index("sender", "@", -1))
+    held_out = held_out.withColumn("domain", F.translate(after_last_at, string.ascii_uppercase, string.ascii_lowercase)).drop("sender")
+    model = bayes.train(train)
+    learned = multinomial_bayes.predict(held_out, multinomial_bayes.train(train)).withColumnRenamed("prediction", "multinomial")
+    chosen = bayes.score_wide(held_out, model).select("msg_id", "label", "domain", *[bayes.predicted_label(model, v).alias(v) for v in bayes.VARIANTS])
+    return chosen.join(learned, "msg_id").groupBy("domain").agg(
+        F.count(F.lit(1)).alias("n_heldout"),
+        *[F.avg((F.col(v) == F.col("label")).cast("int")).alias(f"{v}_accuracy") for v in (*bayes.VARIANTS, "multinomial")],
+    )
+
+
+def message_label_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled messages that a filter trained on all others would put in another class."""
+    return label_review.doubtful_labels(training_messages(spark, tables_dir))
+
+
+def nb_smoothing_search(spark: SparkSession, tables_dir: str, percents: tuple[int, ...] = (1, 10, 50, 100, 200, 1000)) -> DataFrame:
+    """Cross-validated accuracy of smoothing strengths, given in percent of add-one smoothing."""
+    return smoothing_search.accuracy_by_strength(training_messages(spark, tables_dir), list(percents))
+
+
+def message_sender_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each labelled message's sender when it was sent."""
+    known = read_messages(spark, tables_dir).where("label IS NOT NULL").select("msg_id", "label", "sender", "sent_at", "loaded_at")
+    return sender_history.sender_history(known.distinct())
+
+
 # ---------------------------------------------------------------- validation and stored models
 
 
