@@ -185,6 +185,26 @@ def without(m: Moments, place: int) -> Moments:
     return Moments(n=m.n, zz=m.zz[np.ix_(kept, kept)], zy=m.zy[kept], yy=m.yy)
 
 
+def fits_to_others(df: DataFrame, columns: list[str]) -> tuple[dict[str, float], dict[int, np.ndarray]]:
+    """Means of the columns, and for each column's place its least-squares weights on all others.
+
+    Weights apply to the other columns less their means, and the last one is the intercept. A
+    place is left out where the fit is not unique.
+    """
+    means = df.agg(*[F.avg(c).alias(c) for c in columns]).first().asDict()
+    if None in means.values():
+        return means, {}
+    m = moments(df.select(*[(F.col(c) - F.lit(means[c])).alias(c) for c in columns]), columns, columns[0])
+    fits = {}
+    for place in range(len(columns)):
+        of_others = without(Moments(n=m.n, zz=m.zz, zy=m.zz[:, place], yy=m.zz[place, place]), place)
+        try:
+            fits[place] = least_squares(of_others)
+        except ValueError:
+            continue
+    return means, fits
+
+
 def mse_of(m: Moments, theta: np.ndarray) -> float:
     """Mean squared error of weights on the rows that the moments describe."""
     return max(0.0, float(m.yy - 2 * theta @ m.zy + theta @ m.zz @ theta))

@@ -26,8 +26,10 @@ from kestrel.operators.ordering import key_at_most, rank_by_keys
 from kestrel.operators.trajectory import logistic_descent
 from kestrel.session import scratch_path
 from kestrel.sources.price_lines import (
+    FIELD_COLUMNS,
     REASONS,
     classify_lines,
+    parse_damaged,
     parse_valid,
     quarantine,
     read_price_lines,
@@ -226,6 +228,23 @@ def price_feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "left_out string, test_mse double")
 
 
+def price_line_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with one unreadable number, which is estimated from the other eleven.
+
+    The least-squares fits of each field to all others follow from one table of moments over the
+    valid lines. An estimate is null where its fit is not unique.
+    """
+    lines = read_price_lines(spark, tables_dir)
+    means, fits = rg.fits_to_others(parse_valid(lines), FIELD_COLUMNS)
+    estimate = F.lit(None).cast("double")
+    for place, weights in fits.items():
+        others = [(c, w) for c, w in zip((c for i, c in enumerate(FIELD_COLUMNS) if i != place), weights)]
+        value = sum(((F.col(c) - F.lit(means[c])) * F.lit(float(w)) for c, w in others), F.lit(means[FIELD_COLUMNS[place]] + float(weights[-1])))
+        estimate = F.when(F.col("missing") == place, value).otherwise(estimate)
+    damaged = parse_damaged(lines).withColumn("estimate", estimate)
+    return damaged.select(*KEYS, F.concat(F.lit("c"), "missing").alias("missing"), *[F.coalesce(c, F.when(F.col("missing") == i, F.col("estimate"))).alias(c) for i, c in enumerate(FIELD_COLUMNS)])
+
+
 # ---------------------------------------------------------------- logistic fireplace fit
 
 

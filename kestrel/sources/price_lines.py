@@ -111,6 +111,21 @@ def parse_valid(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_damaged(lines: DataFrame) -> DataFrame:
+    """Lines of twelve fields of which one is no number: ``(file, line_no, missing, c0..c11)``.
+
+    ``missing`` is the position of that field, whose column is null.
+    """
+    line = drop_one_trailing_cr(F.col("value"))
+    numbers = F.transform(_fields(line), lambda f: F.when(_is_number(f) & ~_overflows(f), f.cast("double")))
+    places = F.filter(F.sequence(F.lit(0), F.lit(N_FIELDS - 1)), lambda i: F.get("numbers", i).isNull())
+    return (
+        lines.where(~line.rlike(FAST_VALID_LINE)).select("file", "line_no", numbers.alias("numbers"))
+        .where(F.size("numbers") == N_FIELDS).withColumn("places", places).where(F.size("places") == 1)
+        .select("file", "line_no", F.get("places", F.lit(0)).alias("missing"), *[F.get("numbers", F.lit(i)).alias(c) for i, c in enumerate(FIELD_COLUMNS)])
+    )
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Invalid lines as ``(file, line_no, value, reason)``."""
     return (
