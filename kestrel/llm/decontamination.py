@@ -1,27 +1,34 @@
 """Benchmark decontamination: find benchmark items inside documents.
 
-Every document is searched for windows of an item's own size. A first pass
-finds where documents and items share a shingle; windows lined up on these places are cut
-out in a second pass over the documents concerned, as no other window can be similar. Windows and items get SimHash fingerprints. These are split into one block more
-than the bits in which they may differ, so that fingerprints within the radius agree in at
-least one block, and blocks can be joined on equality. The pairs found are verified on their
-full shingles, weighted by how often each occurs.
-
-Everything is DataFrame expressions. The benchmark's shingles and the places found
+Every document is searched for windows of an item's own size. A first pass finds where
+documents and items share a shingle, as no other window can be similar. Windows lined up on
+these places are cut out in a second pass over the documents concerned. Windows and items get
+SimHash fingerprints of a few wide blocks. Of two fingerprints within the radius, at least one
+block differs in no more than its share of the bits. So an index holds all values that near to
+each item's blocks, and every window looks up its own blocks. The pairs found are verified on
+their full shingles, weighted by how often each occurs.
+
+Everything is DataFrame expressions. The benchmark's shingles, the index and the places found
 are broadcast when a count shows them to be few, and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.llm.words import with_shingles
 from kestrel.session import checkpoint_dir
 
-#: Bits of 64 in which the fingerprints of texts of similarity 0.8 differ: 10 on average, over 20 in fewer than one of 1000.
-RADIUS = 20
-#: Most benchmark shingles that are sent to every executor (about 50 bytes each).
-MOST_BROADCAST = 1_000_000
+#: Blocks of a fingerprint, and bits of each.
+BLOCKS, WIDTH = 8, 16
+#: Bits in which a block may differ to be looked up: 697 of 65,536 values are that near.
+SHARE = 3
+#: All fingerprints that differ in so many bits are found. Texts of similarity 0.8 differ in 19 of 128 on average, and in more than 31 in about one of 700 cases.
+RADIUS = BLOCKS * (SHARE + 1) - 1
+#: Most benchmark shingles, index entries or places that are sent to every executor (about 50 bytes each).
+MOST_BROADCAST = 2_000_000
 
 
 def weighted_shingles(shingles: Column) -> Column:
@@ -30,18 +37,33 @@ def weighted_shingles(shingles: Column) -> Column:
 
 
 def fingerprint(shingles: Column) -> Column:
-    """SimHash: each of the 64 bits is set when most shingles have it set."""
-    one = F.lit(1).cast("long")
-    has = lambda bit: F.size(F.filter(shingles, lambda s: F.call_function("getbit", s, bit) == 1))
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda b: F.when(2 * has(b) > F.size(shingles), F.call_function("shiftleft", one, b)).otherwise(0))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    """SimHash as an array of blocks: each bit is set when most shingles have it set.
+
+    A 64-bit hash has the bits of half the blocks, so the others come from a second hash.
+    """
+    halves = F.array(shingles, F.transform(shingles, lambda s: F.xxhash64(s)))
+
+    def block(half: Column, first: int) -> Column:
+        has = lambda bit: F.size(F.filter(half, lambda s: F.call_function("getbit", s, F.lit(first) + bit) == 1))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(WIDTH - 1)), F.lit(0), lambda value, bit: 2 * value + (2 * has(bit) > F.size(half)).cast("int"))
+
+    return F.flatten(F.transform(halves, lambda half: F.array(*(block(half, first) for first in range(0, 64, WIDTH)))))
+
+
+def distance(a: Column, b: Column) -> Column:
+    """Number of bits in which two fingerprints differ."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+
+
+def _lookup_key(n: Column, block: Column, value: Column) -> Column:
+    """One number for a block's place and value, and for the size of the window."""
+    return (n.cast("long") * BLOCKS + block) * (1 << WIDTH) + value
 
 
-def _blocks(print_: Column, radius: int) -> Column:
-    """The fingerprint cut into ``radius + 1`` numbered blocks."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    parts = [F.shiftrightunsigned(print_, a).bitwiseAND((1 << (b - a)) - 1) + F.lit(k << 32) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    return F.array(*parts)
+def near_blocks(n: Column, print_: Column) -> Column:
+    """Look-up keys of all values that are within a block's share of the radius."""
+    changes = F.filter(F.sequence(F.lit(0), F.lit((1 << WIDTH) - 1)), lambda change: F.bit_count(change) <= SHARE)
+    return F.flatten(F.transform(print_, lambda value, block: F.transform(changes, lambda change: _lookup_key(n, block, value.bitwiseXOR(change)))))
 
 
 def _fingerprinted(df: DataFrame) -> DataFrame:
@@ -58,7 +80,7 @@ def _broadcast_if(few: bool):
     return F.broadcast if few else (lambda df: df)
 
 
-def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, size: int = 5, radius: int = RADIUS) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id, item_id, similarity``.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other columns
@@ -90,10 +112,17 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8, size:
         .select("doc_id", F.explode(F.transform("places", cut)).alias("window")).select("doc_id", "window.*")
     )
 
-    near = small(_fingerprinted(of_items).select("item_id", "n", F.col("weighted").alias("item_weighted"), F.col("print").alias("item_print"), F.explode(_blocks(F.col("print"), radius)).alias("block")))
+    # Items are told apart by their shingles, as ids may be missing or repeated.
+    judged = _fingerprinted(of_items).select(
+        "item_id", "n", F.col("weighted").alias("item_weighted"), F.col("print").alias("item_print"), F.xxhash64("weighted").alias("content")
+    ).distinct().checkpoint()
+    entries = judged.count() * BLOCKS * sum(math.comb(WIDTH, bits) for bits in range(SHARE + 1))
+    index = judged.select("content", F.explode(near_blocks(F.col("n"), F.col("item_print"))).alias("place")).distinct()
+    own_blocks = F.transform("print", lambda value, block: _lookup_key(F.col("n"), block, value))
     pairs = (
-        windows.select("*", F.explode(_blocks(F.col("print"), radius)).alias("block")).join(near, ["n", "block"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+        windows.select("*", F.explode(own_blocks).alias("place")).drop("n")
+        .join(_broadcast_if(entries <= MOST_BROADCAST)(index), "place").join(small(judged), "content")
+        .where(distance(F.col("print"), F.col("item_print")) <= RADIUS)
     )
     shared = F.size(F.array_intersect("weighted", "item_weighted"))
     score = shared / (F.size("weighted") + F.size("item_weighted") - shared)
