@@ -9,7 +9,7 @@ its surroundings. The minimum cut is the cheapest labelling of all blocks togeth
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -53,6 +53,8 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         # element, number, score of it and all around it, elements around it that only a name tells from the article (None: a tag does)
         self.open: list[tuple[str, int, float, int | None]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # places in open of each element's name
+        self.blocks: list[int] = []  # places in open of elements that are not inline
         self.found: list[tuple[str, float, int, int | None]] = []  # text, score, parent, such elements around its article (None: not in one)
         self.parts: list[str] = []
         self.count = self.linked = self.silent = 0
@@ -60,10 +62,9 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            blocks = [x for x in self.open if x[0] not in INLINE]
-            parent = blocks[-2][1] if len(blocks) > 1 else 0
-            around = blocks[-1][2] if blocks else 0.0
-            named = blocks[-1][3] if around > 0 else None
+            parent = self.open[self.blocks[-2]][1] if len(self.blocks) > 1 else 0
+            around, named = self.open[self.blocks[-1]][2:] if self.blocks else (0.0, None)
+            named = named if around > 0 else None
             self.found.append((text, around + min(len(text) / 100, 3.0) - 4 * min(1.0, self.linked / len(text)) - 0.5, parent, named))
         self.parts, self.linked = [], 0
 
@@ -71,9 +72,8 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self.flush()
             closes = CLOSES.get(tag, {"p"})
-            scope = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE), -1)
-            if scope >= 0 and self.open[scope][0] in closes | {"p"}:
-                self._close(scope)
+            if self.blocks and self.open[self.blocks[-1]][0] in closes | {"p"}:
+                self._close(self.blocks[-1])
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
@@ -91,6 +91,9 @@ class _Blocks(HTMLParser):
             score = ARTICLE
         self.count += 1
         self.silent += tag in SILENT
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
         self.open.append((tag, self.count, score, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -99,18 +102,21 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None and (tag not in INLINE or all(x[0] in INLINE for x in self.open[at:])):
-            self._close(at)
+        if self.places[tag] and (tag not in INLINE or not self.blocks or self.blocks[-1] < self.places[tag][-1]):
+            self._close(self.places[tag][-1])
 
     def _close(self, at: int) -> None:
-        self.silent -= sum(x[0] in SILENT for x in self.open[at:])
-        del self.open[at:]
+        while len(self.open) > at:
+            tag = self.open.pop()[0]
+            self.places[tag].pop()
+            self.silent -= tag in SILENT
+            if tag not in INLINE:
+                self.blocks.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.parts.append(data)
-            if any(x[0] == "a" for x in self.open):
+            if self.places["a"]:
                 self.linked += len(data.strip())
 
 
