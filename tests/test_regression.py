@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from kestrel.operators import regression as rg
+from kestrel.operators import trajectory
 from kestrel.operators.trajectory import logistic_descent
 
 
@@ -73,6 +74,32 @@ def test_trajectory_descent_equals_step_loop(spark):
     assert got == pytest.approx(theta, rel=1e-10, abs=1e-12)
 
 
+def test_descent_evaluates_few_of_its_gradients(spark, monkeypatch):
+    x, y, df = _logistic_data(spark)
+    evaluated, evaluate = [], trajectory._Evaluator.__call__
+
+    def counting(self, points, anchors):
+        evaluated.append(len(points))
+        return evaluate(self, points, anchors)
+
+    monkeypatch.setattr(trajectory._Evaluator, "__call__", counting)
+    z = np.hstack([x, np.ones((len(y), 1))])
+    theta = np.zeros(3)
+    for _ in range(20_000):
+        theta = theta - 0.01 * ((1 / (1 + np.exp(-(z @ theta))) - y) @ z) / len(y)
+    assert logistic_descent(df, ["a", "b"], "y", 20_000, 0.01) == pytest.approx(theta, rel=1e-10, abs=1e-12)
+    assert sum(evaluated) < 2_000
+
+
+def test_descent_whose_steps_jump_about_equals_step_loop(spark):
+    x, y, df = _logistic_data(spark)
+    z = np.hstack([x, np.ones((len(y), 1))])
+    theta = np.zeros(3)
+    for _ in range(300):
+        theta = theta - 1.2 * ((1 / (1 + np.exp(-(z @ theta))) - y) @ z) / len(y)
+    assert logistic_descent(df, ["a", "b"], "y", 300, 1.2, window=100) == pytest.approx(theta, rel=1e-9)
+
+
 def test_logistic_optimum_zero_gradient(spark):
     _, _, df = _logistic_data(spark)
     theta = rg.logistic_optimum(df, ["a", "b"], "y")
