@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.text_counts import class_doc_freq, class_stats
+from kestrel.operators.text_counts import store_word_counts
 
 VARIANTS = ("plain", "token_prior", "smoothed")
 TIE_DECIMALS = 9
@@ -123,22 +123,14 @@ def train(train_messages: DataFrame, labels: tuple[int, ...] = ()) -> NaiveBayes
 
     Classes named in ``labels`` are part of the model even if no message has them.
 
-    Besides the long word table, the per-word pivot used for scoring is counted
-    straight from the messages' distinct tokens, so scoring needs one shuffle of
-    the vocabulary instead of two.
+    The texts are read once: all tables of the model derive from stored counts per class and word.
     """
-    classes = class_stats(train_messages)
-    words = class_doc_freq(train_messages)
+    counts = store_word_counts(train_messages, repeats=False)
+    classes = counts.where("token IS NULL").select("label", F.col("n").alias("n_docs"), "n_tokens")
+    words = counts.where("token IS NOT NULL").select("label", "token", F.col("n").alias("doc_freq"))
     found = {int(r["label"]): ClassStat(int(r["label"]), int(r["n_docs"]), int(r["n_tokens"])) for r in classes.collect()}
     stats = [found.get(label, ClassStat(label, 0, 0)) for label in sorted({*found, *labels})]
-    present = train_messages.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
-    pivot = present.groupBy("token").agg(
-        *[
-            F.sum(F.when(F.col("label") == F.lit(s.label), F.lit(1))).cast("long").alias(f"df_{i}")
-            for i, s in enumerate(stats)
-        ]
-    ) if stats else present.select("token")
-    return NaiveBayesModel(classes=classes, words=words, stats=stats, pivot=pivot)
+    return NaiveBayesModel(classes=classes, words=words, stats=stats, pivot=None if stats else words.select("token"))
 
 
 def from_tables(classes: DataFrame, words: DataFrame) -> NaiveBayesModel:
@@ -181,7 +173,9 @@ def score_wide(messages: DataFrame, model: NaiveBayesModel, variants=VARIANTS) -
     if not model.stats:
         raise ValueError("the model has no classes: no labelled training messages")
     keep = [c for c in messages.columns if c not in ("tokens", "text")]
-    words = messages.select(*keep, F.size("tokens").alias("_m"), F.explode_outer("tokens").alias("token"))
+    # Sizes are taken before words become rows, or each row would hold the whole array.
+    sized = messages.select(*keep, F.size("tokens").alias("_m"), "tokens")
+    words = sized.select(*keep, "_m", F.explode_outer("tokens").alias("token"))
     scored = with_word_counts(words, model).groupBy(*keep, "_m").agg(
         *[
             agg
