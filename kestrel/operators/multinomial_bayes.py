@@ -8,7 +8,7 @@ size. Words never seen in training carry no evidence for any class and are
 skipped, so a message full of new words is decided by the words it shares
 with the training data.
 
-Like the word-presence model, training is two grouped aggregates and scoring
+Like the word-presence model, training reads the texts once and scoring is
 one join of token occurrences against the per-word counts (one row per word),
 summed per message.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.bayes import ClassStat
+from kestrel.operators.text_counts import store_word_counts
 
 
 @dataclass
@@ -33,17 +34,13 @@ class MultinomialModel:
 
 def train(train_messages: DataFrame) -> MultinomialModel:
     """Fit from ``(msg_id, label, tokens)`` with one row per message."""
-    classes = train_messages.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("long").alias("n_tokens"),
-    )
+    counts = store_word_counts(train_messages, repeats=True)
     stats = sorted(
-        (ClassStat(int(r["label"]), int(r["n_docs"]), int(r["n_tokens"])) for r in classes.collect()),
+        (ClassStat(int(r["label"]), int(r["n"]), int(r["n_tokens"])) for r in counts.where("token IS NULL").collect()),
         key=lambda s: s.label,
     )
-    occurrences = train_messages.select("label", F.explode("tokens").alias("token"))
-    per_word = occurrences.groupBy("token").agg(
-        *[F.count_if(F.col("label") == F.lit(s.label)).alias(f"c_{i}") for i, s in enumerate(stats)]
+    per_word = counts.where("token IS NOT NULL").groupBy("token").agg(
+        *[F.sum(F.when(F.col("label") == F.lit(s.label), F.col("n")).otherwise(0)).alias(f"c_{i}") for i, s in enumerate(stats)]
     )
     vocabulary = per_word.count()
     return MultinomialModel(per_word=per_word, stats=stats, vocabulary=vocabulary)
@@ -53,15 +50,14 @@ def predict(messages: DataFrame, model: MultinomialModel, keep: list[str] | None
     """``(msg_id, *keep, prediction)``; ties go to the lowest label."""
     n = float(sum(s.n_docs for s in model.stats))
     v = float(model.vocabulary)
-    words = messages.select("msg_id", F.explode("tokens").alias("token"))
-    sums = words.join(model.per_word, "token").groupBy("msg_id").agg(
+    words = messages.select("msg_id", *(keep or []), F.explode_outer("tokens").alias("token"))
+    # Words without counts add null, which a sum skips.
+    scored = words.join(model.per_word, "token", "left").groupBy("msg_id", *(keep or [])).agg(
         *[
             F.sum(F.log((F.col(f"c_{i}") + 1) / F.lit(s.n_tokens + v))).alias(f"s_{i}")
             for i, s in enumerate(model.stats)
         ]
     )
-    base = messages.select("msg_id", *(keep or []))
-    scored = base.join(sums, "msg_id", "left")
     keys = [
         F.struct(
             (-(F.lit(math.log(s.n_docs / n)) + F.coalesce(F.col(f"s_{i}"), F.lit(0.0)))).alias("key"),
