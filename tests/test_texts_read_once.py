@@ -1,7 +1,7 @@
 import pytest
 
 from kestrel.operators import bayes, multinomial_bayes, sketches
-from kestrel.operators.text_counts import with_tokens
+from kestrel.operators.text_counts import with_tokens, word_counts
 
 # Messages made up for the test.
 MESSAGES = [(1, 1, "win cash cash"), (2, 0, "lunch at noon"), (3, 1, ""), (4, 0, "cash at lunch")]
@@ -42,3 +42,11 @@ def test_frequent_words_come_from_one_pass(counted):
     messages, read = counted
     assert {tuple(r) for r in sketches.frequent_tokens(messages, 0.5).collect()} == {(1, "cash", 2.0)}
     assert read.value == len(MESSAGES)
+
+
+@pytest.mark.parametrize("repeats", [False, True])
+def test_each_text_is_split_once(spark, tmp_path, repeats):
+    schema = "msg_id bigint, label bigint, text string"
+    spark.createDataFrame(MESSAGES, schema).write.parquet(f"{tmp_path}/messages")
+    counts = word_counts(with_tokens(spark.read.parquet(f"{tmp_path}/messages")), repeats)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
