@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import tokens
 from kestrel.operators import bayes
 from kestrel.operators.text_counts import with_tokens
-from kestrel.streaming.sources import INBOX_SCHEMA, read_stream, run_available
+from kestrel.streaming.sources import INBOX_SCHEMA, read_stream, run_available, stream_partitions
 
 PREDICTION_SCHEMA = "msg_id bigint, received_at timestamp, prediction bigint, log_score double"
 # Stored predictions lie in one folder for each checkpoint and micro-batch.
@@ -48,10 +48,10 @@ COMMON_SHARE = 0.01
 def store_model(model: bayes.NaiveBayesModel, path: str, buckets: int | None = None) -> bayes.NaiveBayesModel:
     """Write the class, word and per-word pivot tables; return the model over the stored copies.
 
-    There are as many ``buckets`` as the session has shuffle partitions unless told otherwise.
+    There are as many ``buckets`` as a stream has shuffle partitions unless told otherwise.
     """
     spark = model.classes.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or stream_partitions(spark)
     spark.createDataFrame([(buckets,)], "buckets int").write.parquet(f"{path}/layout")
     model.classes.select("label", "n_docs", "n_tokens").write.parquet(f"{path}/classes")
     model.words.select("label", "token", "doc_freq").write.parquet(f"{path}/words")
@@ -122,7 +122,7 @@ def classify_stream(
             fresh.unpersist()
 
     writer = _unique_messages(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
-    run_available(writer, checkpoint)
+    run_available(spark, writer, checkpoint)
     return spark.read.schema(STORED_SCHEMA).parquet(out_path).drop("stream", "batch")
 
 
@@ -197,5 +197,5 @@ def spam_rate_watermarked_stream(
         (F.col("n_spam") / F.col("n_messages")).alias("spam_rate"),
     )
     writer = result.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    run_available(writer, checkpoint)
+    run_available(spark, writer, checkpoint)
     return spark.read.parquet(out_path)

@@ -33,5 +33,5 @@ def model_counts_stream(
             store.compact()
 
     stream = read_stream(spark, source, MESSAGES_SCHEMA, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(merge_batch), checkpoint)
+    run_available(spark, stream.writeStream.foreachBatch(merge_batch), checkpoint)
     return store.model_rows()

@@ -25,9 +25,12 @@ def validate_stream(
     """Append valid lines to ``parsed_path`` and invalid ones to ``quarantine_path``."""
     lines = read_stream(spark, source, PRICE_LINES_SCHEMA, max_files_per_trigger)
     run_available(
-        parse_valid(lines).writeStream.format("parquet").option("path", parsed_path), f"{checkpoint}/parsed"
+        spark,
+        parse_valid(lines).writeStream.format("parquet").option("path", parsed_path),
+        f"{checkpoint}/parsed",
     )
     run_available(
+        spark,
         quarantine(lines).writeStream.format("parquet").option("path", quarantine_path),
         f"{checkpoint}/quarantine",
     )

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -95,3 +96,13 @@ def test_new_checkpoint_over_existing_output(spark):
     assert run("one").count() == 2
     _land(spark, f"{root}/in/1", [(3, "c", T, "see you")])
     assert sorted(r["msg_id"] for r in run("two").collect()) == [1, 2, 3]
+
+
+def test_state_is_kept_in_one_part_for_each_core(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) != spark.sparkContext.defaultParallelism
+    root, run = _inbox_job(spark, [(1, "a", T, "win cash"), (2, "b", T, "lunch")])
+    assert run("ckpt").count() == 2
+    parts = [name for name in os.listdir(f"{root}/ckpt/state/0") if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
