@@ -125,7 +125,11 @@ def train(train_messages: DataFrame, labels: tuple[int, ...] = ()) -> NaiveBayes
 
     The texts are read once: all tables of the model derive from stored counts per class and word.
     """
-    counts = store_word_counts(train_messages, repeats=False)
+    return from_counts(store_word_counts(train_messages, repeats=False), labels)
+
+
+def from_counts(counts: DataFrame, labels: tuple[int, ...] = ()) -> NaiveBayesModel:
+    """Model from stored word counts without repeats, see :func:`kestrel.operators.text_counts.word_counts`."""
     classes = counts.where("token IS NULL").select("label", F.col("n").alias("n_docs"), "n_tokens")
     words = counts.where("token IS NOT NULL").select("label", "token", F.col("n").alias("doc_freq"))
     found = {int(r["label"]): ClassStat(int(r["label"]), int(r["n_docs"]), int(r["n_tokens"])) for r in classes.collect()}

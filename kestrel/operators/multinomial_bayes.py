@@ -34,7 +34,11 @@ class MultinomialModel:
 
 def train(train_messages: DataFrame) -> MultinomialModel:
     """Fit from ``(msg_id, label, tokens)`` with one row per message."""
-    counts = store_word_counts(train_messages, repeats=True)
+    return from_counts(store_word_counts(train_messages, repeats=True))
+
+
+def from_counts(counts: DataFrame) -> MultinomialModel:
+    """Model from stored word counts with repeats, see :func:`kestrel.operators.text_counts.word_counts`."""
     stats = sorted(
         (ClassStat(int(r["label"]), int(r["n"]), int(r["n_tokens"])) for r in counts.where("token IS NULL").collect()),
         key=lambda s: s.label,

@@ -1,7 +1,7 @@
 import pytest
 
 from kestrel.operators import bayes, multinomial_bayes, sketches
-from kestrel.operators.text_counts import with_tokens, word_counts
+from kestrel.operators.text_counts import store_both_word_counts, with_tokens, word_counts
 
 # Messages made up for the test.
 MESSAGES = [(1, 1, "win cash cash"), (2, 0, "lunch at noon"), (3, 1, ""), (4, 0, "cash at lunch")]
@@ -50,3 +50,11 @@ def test_each_text_is_split_once(spark, tmp_path, repeats):
     spark.createDataFrame(MESSAGES, schema).write.parquet(f"{tmp_path}/messages")
     counts = word_counts(with_tokens(spark.read.parquet(f"{tmp_path}/messages")), repeats)
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_both_word_counts_come_from_one_pass(counted):
+    messages, read = counted
+    rows = lambda table: {tuple(r) for r in table.collect()}
+    got = [rows(table) for table in store_both_word_counts(messages)]
+    assert read.value == len(MESSAGES)
+    assert got == [rows(word_counts(messages, repeats)) for repeats in (False, True)]
