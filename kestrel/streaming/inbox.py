@@ -10,9 +10,9 @@ words only and never the model.
   part of the checkpoint). A replayed micro-batch, or a new checkpoint over
   existing output, adds only messages that are not stored yet, so a restart
   neither loses nor repeats a message.
-* :func:`hourly_class_counts_stream` counts the stored predictions per received
-  hour and predicted class. Late messages are counted in their own hour, never
-  dropped.
+* :func:`hourly_class_counts_stream` also keeps a table of messages per received
+  hour and predicted class, to which each micro-batch adds its counts. Late
+  messages are counted in their own hour, never dropped.
 * :func:`spam_rate_watermarked_stream` reports hourly spam rates that become
   final once the event-time watermark passes the end of the hour; messages
   later than the allowance are dropped. As in Spark's own semantics, a message
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ from kestrel.streaming.sources import INBOX_SCHEMA, read_stream, run_available,
 PREDICTION_SCHEMA = "msg_id bigint, received_at timestamp, prediction bigint, log_score double"
 # Stored predictions lie in one folder for each checkpoint and micro-batch.
 STORED_SCHEMA = f"{PREDICTION_SCHEMA}, stream string, batch bigint"
+# So do the hourly counts of these predictions.
+HOURLY_SCHEMA = "hour timestamp, prediction bigint, n_messages bigint, stream string, batch bigint"
 
 
 # Words in at least this share of the messages are stored apart. There are few of them: at
@@ -108,6 +111,22 @@ def classify_stream(
     checkpoint, keeps its stored prediction. Other micro-batches of the same checkpoint cannot
     hold it, so their files are not read.
     """
+    return _classify_arrivals(spark, source, model, out_path, checkpoint, max_files_per_trigger).drop("stream", "batch")
+
+
+def _classify_arrivals(
+    spark: SparkSession,
+    source: str,
+    model: bayes.NaiveBayesModel,
+    out_path: str,
+    checkpoint: str,
+    max_files: int,
+    when_stored: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """The stored predictions with their ``stream`` and ``batch``.
+
+    ``when_stored`` gets those of each micro-batch before it counts as done, and again if it is replayed.
+    """
     spark.createDataFrame([], STORED_SCHEMA).write.mode("ignore").partitionBy("stream", "batch").parquet(out_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -120,10 +139,13 @@ def classify_stream(
             classify_batch(fresh, model).write.mode("append").parquet(f"{out_path}/stream={stream}/batch={batch_id}")
         finally:
             fresh.unpersist()
+        if when_stored:
+            stored = session.read.schema(STORED_SCHEMA).parquet(out_path)
+            when_stored(stored.where((F.col("stream") == stream) & (F.col("batch") == batch_id)))
 
-    writer = _unique_messages(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+    writer = _unique_messages(spark, source, max_files).writeStream.foreachBatch(write_batch)
     run_available(spark, writer, checkpoint)
-    return spark.read.schema(STORED_SCHEMA).parquet(out_path).drop("stream", "batch")
+    return spark.read.schema(STORED_SCHEMA).parquet(out_path)
 
 
 def hourly_class_counts_stream(
@@ -134,11 +156,31 @@ def hourly_class_counts_stream(
     checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """``(hour, prediction, n_messages)`` over every message classified so far."""
-    predictions = classify_stream(spark, source, model, out_path, checkpoint, max_files_per_trigger)
-    return predictions.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "prediction").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    )
+    """Keep ``(hour, prediction, n_messages)`` over every message classified so far; returns the current table.
+
+    The table lies beside the predictions, in ``{out_path}_hourly``. Each micro-batch adds the
+    counts of its own predictions, so a run never counts those of earlier ones again.
+    """
+    hourly_path = f"{out_path.rstrip('/')}_hourly"
+    spark.createDataFrame([], HOURLY_SCHEMA).write.mode("ignore").partitionBy("stream", "batch").parquet(hourly_path)
+
+    def add_counts(predictions: DataFrame) -> None:
+        hour = F.date_trunc("hour", "received_at").alias("hour")
+        counts = predictions.groupBy("stream", "batch", hour, "prediction").agg(F.count(F.lit(1)).alias("n_messages"))
+        counts.write.mode("append").partitionBy("stream", "batch").parquet(hourly_path)
+
+    stored = _classify_arrivals(spark, source, model, out_path, checkpoint, max_files_per_trigger, add_counts)
+    counts = spark.read.schema(HOURLY_SCHEMA).parquet(hourly_path)
+    # Predictions stored by classify_stream, or by a job that stopped before it counted them.
+    batch = F.concat_ws("/", "stream", F.col("batch").cast("string"))
+    uncounted = stored.select(batch.alias("name")).distinct().join(counts.select(batch.alias("name")), "name", "left_anti")
+    names = [r["name"] for r in uncounted.collect()]
+    if names:
+        add_counts(stored.where(batch.isin(names)))
+        counts = spark.read.schema(HOURLY_SCHEMA).parquet(hourly_path)
+    # A replayed micro-batch adds its counts again; they never fall.
+    once = counts.groupBy("stream", "batch", "hour", "prediction").agg(F.max("n_messages").alias("n_messages"))
+    return once.groupBy("hour", "prediction").agg(F.sum("n_messages").alias("n_messages"))
 
 
 def spam_rate_watermarked_stream(

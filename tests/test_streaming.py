@@ -106,3 +106,37 @@ def test_state_is_kept_in_one_part_for_each_core(spark):
     parts = [name for name in os.listdir(f"{root}/ckpt/state/0") if name.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_hourly_table_grows_with_each_micro_batch(spark):
+    root, classify = _inbox_job(spark, [(1, "a", T, "win cash"), (2, "b", T, "lunch")])
+    assert classify("earlier").count() == 2  # stored before any hour was counted
+    hour = dt.timedelta(hours=1)
+    _land(spark, f"{root}/in/1", [(3, "c", T, "see you"), (4, "d", T + hour, "win")])
+    _land(spark, f"{root}/in/2", [(3, "c", T, "see you"), (5, "e", T, "lunch at noon")])
+    model = bayes.train(with_tokens(labelled_messages(spark.createDataFrame(TRAIN, "msg_id long, text string, label long"))))
+    run = lambda: inbox.hourly_class_counts_stream(spark, f"{root}/in/*", model, f"{root}/out", f"{root}/ckpt")
+    rows = lambda df: {(r["hour"], r["prediction"]): r["n_messages"] for r in df.collect()}
+    assert rows(run()) == {(T, 1): 1, (T, 0): 3, (T + hour, 1): 1}
+    table = lambda: sorted((r["batch"], r["hour"], r["prediction"], r["n_messages"]) for r in spark.read.parquet(f"{root}/out_hourly").collect())
+    first = table()
+    assert [r for r in first if r[0] > 0] == [(1, T, 0, 1), (1, T + hour, 1, 1), (2, T, 0, 1)]
+
+    # A message that comes late is counted in its own hour; what was counted stays as it is.
+    _land(spark, f"{root}/in/3", [(6, "f", T, "cash prize")])
+    assert rows(run()) == {(T, 1): 2, (T, 0): 3, (T + hour, 1): 1}
+    assert table() == sorted([*first, (3, T, 1, 1)])
+
+
+def test_hours_are_counted_once_when_a_micro_batch_is_replayed(spark):
+    root, _ = _inbox_job(spark, [(1, "a", T, "win cash"), (2, "b", T, "lunch")])
+    _land(spark, f"{root}/in/1", [(3, "c", T, "see you")])
+    model = bayes.train(with_tokens(labelled_messages(spark.createDataFrame(TRAIN, "msg_id long, text string, label long"))))
+    run = lambda: inbox.hourly_class_counts_stream(spark, f"{root}/in/*", model, f"{root}/out", f"{root}/ckpt")
+    expected = {(T, 1, 1), (T, 0, 2)}
+    assert {tuple(r) for r in run().collect()} == expected
+    # As after a stop between the counts and the record of the last micro-batch.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{root}/ckpt/commits/{name}")
+    assert {tuple(r) for r in run().collect()} == expected
+    assert spark.read.parquet(f"{root}/out_hourly").where("batch = 1").count() == 2
