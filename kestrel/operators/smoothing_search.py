Look up common words where smoothing strengths are compared

Symptom: nb_smoothing_search shuffled far more than it read: every word of every text to its counts, and two sums for each strength and group of words back to its message.
Evidence: over 520,000 messages it wrote 914 MB of shuffle, 230 MB of it words, 347 MB sums for each strength, and three times 85 MB texts.
Fix: word counts and fold sizes come from one stored table; the evidence of words in at least a thousandth of the messages is broadcast, which bounds their number at any size; only rarer words are shuffled, and return to their messages as counts.
Effect: at 1 GB of input CPU 1330 -> 1011 s, shuffle 9.16 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.10 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 772 -> 361 MB; at 6 GB of input CPU 6253 -> 5126 s, shuffle 47.24 -> 23.24 GB, spill 4.70 -> 0.00 GB, read 9.73 -> 6.51 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 2114 -> 235 MB; with hot keys, at 1 GB of input CPU 1255 -> 1188 s, shuffle 9.16 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.10 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 772 -> 361 MB.

@@ -1,9 +1,13 @@
 """Cross-validation of smoothing strengths for the word-presence classifier.
 
-The models of all folds come from one table. A word's counts outside a fold are its counts in
-all folds less those in the fold. A message needs them for its own fold only, and finds them by
-an equal join on word and fold. The logarithms for all strengths are taken once for each word
-and fold, not for each occurrence.
+The models of all folds come from one stored table of word counts. A word's counts outside a
+fold are its counts in all folds less those in the fold. A message needs them for its own fold
+only.
+
+Common words make up most of a text, and there are few of them. Their evidence is sent to every
+task, so that a message adds it up where its text is read. Only the other words are shuffled:
+once to find their counts by an equal join on word and fold, and once, with nothing but these
+counts, back to their messages.
 """
 
 from __future__ import annotations
@@ -13,6 +17,11 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.ratios import safe_ratio
 from kestrel.operators.bayes import best_label
+from kestrel.operators.text_counts import store_word_counts
+
+# Words in at least this share of the messages are common. There are at most a thousand times as
+# many as a message has different words on average, however many messages there are.
+COMMON_SHARE = 0.001
 
 
 def fold_predictions(messages: DataFrame, strengths: list[float], folds: int = 5) -> DataFrame:
@@ -23,28 +32,42 @@ def fold_predictions(messages: DataFrame, strengths: list[float], folds: int = 5
     out if the other folds are empty. A class that they do not hold is never predicted.
     """
     fold = F.pmod("msg_id", F.lit(folds)).cast("int").alias("fold")
-    sizes = {(r["fold"], r["label"]): r["n"] for r in messages.groupBy(fold, "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    groups = messages.select(F.struct(fold, "label").alias("label"), "tokens")
+    counted = store_word_counts(groups, repeats=False).select("label.fold", "label.label", "token", "n")
+    sizes = {(r["fold"], r["label"]): r["n"] for r in counted.where("token IS NULL").collect()}
     labels = sorted({label for _, label in sizes})
     if not labels:
         return messages.select("msg_id", "label", *[F.col("label").alias(f"p_{s}") for s in range(len(strengths))])
     classes = range(len(labels))
     outside = [(f, *(sum(n for (g, l), n in sizes.items() if l == label and g != f) for label in labels)) for f in range(folds)]
-    known = messages.sparkSession.createDataFrame([r for r in outside if any(r[1:])], "fold int, " + ", ".join(f"n_{k} bigint" for k in classes))
+    known = F.broadcast(
+        messages.sparkSession.createDataFrame([r for r in outside if any(r[1:])], "fold int, " + ", ".join(f"n_{k} bigint" for k in classes))
+    )
 
     everywhere = Window.partitionBy("token")
-    counts = (
-        messages.select(fold, "label", F.explode(F.array_distinct("tokens")).alias("token"))
-        .groupBy("token", "fold").agg(*[F.count_if(F.col("label") == label).alias(f"df_{k}") for k, label in enumerate(labels)])
-        .select("token", "fold", *[(F.sum(f"df_{k}").over(everywhere) - F.col(f"df_{k}")).alias(f"df_{k}") for k in classes])
+    in_fold = counted.where("token IS NOT NULL").groupBy("token", "fold").agg(
+        *[F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(f"df_{k}") for k, label in enumerate(labels)]
     )
-    each = [(s, a, k) for s, a in enumerate(strengths) for k in classes]
-    evidence = counts.join(F.broadcast(known), "fold").select(
-        "token", "fold", *[F.log((F.col(f"df_{k}") + a) / (F.col(f"n_{k}") + 2 * a)).alias(f"w_{s}_{k}") for s, a, k in each]
+    counts = in_fold.select(
+        "token", "fold", *[(F.sum(f"df_{k}").over(everywhere) - F.col(f"df_{k}")).alias(f"df_{k}") for k in classes],
+        (F.sum(sum(F.col(f"df_{k}") for k in classes)).over(everywhere) >= COMMON_SHARE * sum(sizes.values())).alias("common"),
     )
-    words = messages.select("msg_id", "label", fold, F.explode_outer("tokens").alias("token"))
-    sums = words.join(evidence, ["token", "fold"], "left").groupBy("msg_id", "label", "fold").agg(
-        *[F.coalesce(F.sum(f"w_{s}_{k}"), F.lit(0.0)).alias(f"w_{s}_{k}") for s, _, k in each]
-    ).join(F.broadcast(known), "fold")
+    each = [(s, a, k) for s, a in enumerate(strengths) for k in classes]
+    evidence = [F.log((F.col(f"df_{k}") + a) / (F.col(f"n_{k}") + 2 * a)).alias(f"w_{s}_{k}") for s, a, k in each]
+    added_up = [F.coalesce(F.sum(f"w_{s}_{k}"), F.lit(0.0)).alias(f"w_{s}_{k}") for s, _, k in each]
+    message = ["msg_id", "label", "fold"]
+
+    common = counts.where("common").join(known, "fold").select("token", "fold", F.lit(True).alias("common"), *evidence)
+    # Ids are never null. Both sums below ask for that, and share one shuffle of the texts if it is said here.
+    texts = messages.where("msg_id IS NOT NULL").select("msg_id", "label", fold, F.explode_outer("tokens").alias("token"))
+    words = texts.join(F.broadcast(common), ["token", "fold"], "left")
+    of_common = words.groupBy(*message).agg(*added_up)
+    rare = words.where("common IS NULL").select(*message, "token").join(counts.where("NOT common").drop("common"), ["token", "fold"])
+    # The counts of a word take less room than its evidence for every strength, so they are what is shuffled.
+    returned = rare.select(*message, *[f"df_{k}" for k in classes]).repartition(*message)
+    of_rare = returned.join(known, "fold").select(*message, *evidence).groupBy(*message).agg(*added_up)
+    both = [(F.col(f"c.w_{s}_{k}") + F.coalesce(f"r.w_{s}_{k}", F.lit(0.0))).alias(f"w_{s}_{k}") for s, _, k in each]
+    sums = of_common.alias("c").join(of_rare.alias("r"), message, "left").select(*message, *both).join(known, "fold")
     n, present = sum(F.col(f"n_{k}") for k in classes), sum((F.col(f"n_{k}") > 0).cast("int") for k in classes)
     score = lambda s, a, k: F.when(F.col(f"n_{k}") > 0, F.log((F.col(f"n_{k}") + a) / (n + present * a)) + F.col(f"w_{s}_{k}"))
     return sums.select("msg_id", "label", *[best_label([score(s, a, k) for k in classes], labels).alias(f"p_{s}") for s, a in enumerate(strengths)])

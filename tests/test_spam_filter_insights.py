@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from kestrel.operators import sender_history
+from kestrel.operators import sender_history, smoothing_search
 from kestrel.plans import spam
 
 MESSAGES = "msg_id long, sender string, sent_at timestamp_ntz, loaded_at timestamp_ntz, text string, label long"
@@ -61,8 +61,9 @@ def test_doubtful_labels_equal_models_trained_without_the_message(spark, tmp_pat
     assert bool(got) == (len(set(labels) - {None}) > 1)
 
 
-@pytest.mark.parametrize("ids", ["many folds", "one fold"])
-def test_strengths_equal_five_separate_models(spark, tmp_path, ids):
+@pytest.mark.parametrize("ids, share", [("many folds", 0), ("many folds", 0.4), ("many folds", 2), ("one fold", 0.4)])
+def test_strengths_equal_five_separate_models(spark, tmp_path, monkeypatch, ids, share):
+    monkeypatch.setattr(smoothing_search, "COMMON_SHARE", share)
     rows = made_up_messages(2)
     rows = [(r[0] if ids == "many folds" else r[0] * 5, *r[1:]) for r in rows]
     store(spark, tmp_path, rows)

@@ -1,6 +1,6 @@
 import pytest
 
-from kestrel.operators import bayes, multinomial_bayes, sketches
+from kestrel.operators import bayes, multinomial_bayes, sketches, smoothing_search
 from kestrel.operators.text_counts import store_both_word_counts, with_tokens, word_counts
 
 # Messages made up for the test.
@@ -58,3 +58,12 @@ def test_both_word_counts_come_from_one_pass(counted):
     got = [rows(table) for table in store_both_word_counts(messages)]
     assert read.value == len(MESSAGES)
     assert got == [rows(word_counts(messages, repeats)) for repeats in (False, True)]
+
+
+def test_messages_are_classified_for_all_strengths_by_one_scan(spark, tmp_path):
+    """Common and rare words are looked up apart, but come from the same shuffled texts."""
+    spark.createDataFrame(MESSAGES, "msg_id bigint, label bigint, text string").write.parquet(f"{tmp_path}/messages")
+    predicted = smoothing_search.fold_predictions(with_tokens(spark.read.parquet(f"{tmp_path}/messages").distinct()), [0.1, 1.0])
+    assert len(predicted.collect()) == len(MESSAGES)
+    plan = predicted._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("text:string") == 1
