Shuffle the texts once, and only rarer words, in the weekly backtest

Symptom: spam_weekly_backtest shuffled far more than it read: the texts once to count words and once more to classify, then every word of every text to its counts, and the scores were read twice for the metrics.
Evidence: over 520,000 messages it wrote 719 MB of shuffle and read 841 MB; 208 MB were words, 122 MB their sums, and three times 89 MB texts.
Fix: counting and classifying share one shuffle of the texts; counts of words that a ten-thousandth of all messages hold in one week are broadcast, which bounds their number at any size and for any number of weeks; weekly metrics come from one aggregate.
Effect: at 1 GB of input CPU 1082 -> 1043 s, shuffle 7.63 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.17 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 673 -> 508 MB; at 6 GB of input CPU 5345 -> 4203 s, shuffle 44.39 -> 28.17 GB, spill 1.59 -> 0.00 GB, read 10.49 -> 6.99 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1343 -> 437 MB; with hot keys, at 1 GB of input CPU 1094 -> 980 s, shuffle 7.63 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.17 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 673 -> 508 MB.

@@ -6,8 +6,9 @@ the weeks gives each word's counts as of the start of a week. A message needs a
 only for its own week, and the word has a row there because the message itself holds it. So
 the counts are found by an equal join on week and word.
 
-The running sum has at most one row for each word and week. Very common words are added up by
-partial aggregates before, and Spark can split them in the join.
+The running sum has at most one row for each word and week. Counts of words that are common in a
+week are sent to every task, and their part of a message is added up where its text is read.
+Only the other words are shuffled to find their counts.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from kestrel.operators.bayes import best_label
 from kestrel.operators.metrics import confusion_counts, with_rates
 
 WEEK = "week"
+# A word is common in a week if at least this share of all messages hold it there. However many
+# messages and weeks there are, that holds for at most 10,000 words and weeks for each different
+# word that a message has on average.
+COMMON_SHARE = 0.0001
 
 
 def week_of(time: str) -> F.Column:
@@ -48,14 +53,21 @@ def weekly_predictions(messages: DataFrame) -> DataFrame:
     known = F.broadcast(messages.sparkSession.createDataFrame(rows, f"{WEEK} date, n_train bigint, {names}").where("n_train > 0"))
 
     earlier = Window.partitionBy("token").orderBy(WEEK).rowsBetween(Window.unboundedPreceding, -1)
-    counts = (
-        messages.select(WEEK, "label", F.explode(F.array_distinct("tokens")).alias("token"))
+    # Weeks are never null. All uses of the words ask for that, and share one shuffle of the texts if it is said here.
+    words = messages.where(F.col(WEEK).isNotNull()).select(WEEK, "msg_id", "label", "tokens")
+    in_week = (
+        words.select(WEEK, "label", F.explode_outer(F.array_distinct("tokens")).alias("token"))
         .groupBy("token", WEEK).agg(*[F.count_if(F.col("label") == label).alias(f"df_{k}") for k, label in enumerate(labels)])
-        .select("token", WEEK, *[F.coalesce(F.sum(f"df_{k}").over(earlier), F.lit(0)).alias(f"df_{k}") for k in classes])
     )
-    words = messages.select(WEEK, "msg_id", "label", F.explode_outer("tokens").alias("token"))
+    common = (sum(F.col(f"df_{k}") for k in classes) >= COMMON_SHARE * sum(sizes.values())).alias("common")
+    counts = in_week.select("token", WEEK, common, *[F.coalesce(F.sum(f"df_{k}").over(earlier), F.lit(0)).alias(f"df_{k}") for k in classes])
+    words = words.select(WEEK, "msg_id", "label", F.explode_outer("tokens").alias("token")).join(known, WEEK)
+    looked_up = words.join(F.broadcast(counts.where("common")), ["token", WEEK], "left")
+    rare = looked_up.where("common IS NULL AND token IS NOT NULL").select(*words.columns).join(counts.where("NOT common"), ["token", WEEK])
+    # A message without words has one row without a token.
+    found = looked_up.where("common IS NOT NULL OR token IS NULL").unionByName(rare)
     of_class = [F.coalesce(F.sum(F.log((F.col(f"df_{k}") + 1) / (F.col(f"n_{k}") + 2))), F.lit(0.0)).alias(f"words_{k}") for k in classes]
-    sums = words.join(known, WEEK).join(counts, ["token", WEEK], "left").groupBy(WEEK, "msg_id", "label", "n_train", *[f"n_{k}" for k in classes]).agg(*of_class)
+    sums = found.groupBy(WEEK, "msg_id", "label", "n_train", *[f"n_{k}" for k in classes]).agg(*of_class)
     present = sum(((F.col(f"n_{k}") > 0).cast("int") for k in classes), F.lit(0))
     scores = [F.when(F.col(f"n_{k}") > 0, F.log((F.col(f"n_{k}") + 1) / (F.col("n_train") + present)) + F.col(f"words_{k}")) for k in classes]
     return sums.select(WEEK, "msg_id", "label", best_label(scores, labels).alias("prediction"), "n_train")
@@ -63,8 +75,12 @@ def weekly_predictions(messages: DataFrame) -> DataFrame:
 
 def weekly_metrics(predictions: DataFrame, positive: int = 1) -> DataFrame:
     """``(week, n_train, n_messages, accuracy, recall, precision, f1)``: one row per week."""
-    counts = confusion_counts(predictions, "label", "prediction", positive, by=[WEEK, "n_train"])
-    right = predictions.groupBy(WEEK).agg(F.count_if(F.col("label") == F.col("prediction")).alias("right"))
-    return with_rates(counts).join(right, WEEK).select(
-        WEEK, "n_train", F.col("n").alias("n_messages"), safe_ratio(F.col("right"), F.col("n")).alias("accuracy"), "recall", "precision", "f1"
+    # Right and wrong predictions are counted apart, so that one pass gives the accuracy of any number of classes too.
+    marked = predictions.withColumn("right", F.col("label") == F.col("prediction"))
+    apart = confusion_counts(marked, "label", "prediction", positive, by=[WEEK, "n_train", "right"])
+    counts = apart.groupBy(WEEK, "n_train").agg(
+        *[F.sum(c).alias(c) for c in ("n", "tp", "fp", "fn", "tn")], F.sum(F.when(F.col("right"), F.col("n")).otherwise(0)).alias("n_right")
+    )
+    return with_rates(counts).select(
+        WEEK, "n_train", F.col("n").alias("n_messages"), safe_ratio(F.col("n_right"), F.col("n")).alias("accuracy"), "recall", "precision", "f1"
     )

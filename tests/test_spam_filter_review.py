@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from kestrel.operators import thresholds
+from kestrel.operators import backtest, thresholds
 from kestrel.plans import spam
 
 MESSAGES = "msg_id long, sender string, sent_at timestamp, loaded_at timestamp, text string, label long"
@@ -45,7 +45,9 @@ def same(a, b):
     return a == b or (a is not None and b is not None and a == pytest.approx(b, abs=1e-9))
 
 
-def test_weeks_equal_a_model_trained_anew_each_week(spark, tmp_path):
+@pytest.mark.parametrize("share", [0, 0.06, 2])
+def test_weeks_equal_a_model_trained_anew_each_week(spark, tmp_path, monkeypatch, share):
+    monkeypatch.setattr(backtest, "COMMON_SHARE", share)
     rows = made_up_messages(1)
     spark.createDataFrame(rows, MESSAGES).write.parquet(f"{tmp_path}/messages.parquet")
     got = {r["week"]: tuple(r)[1:] for r in spam.spam_weekly_backtest(spark, str(tmp_path)).collect()}

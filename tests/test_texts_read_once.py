@@ -1,6 +1,6 @@
 import pytest
 
-from kestrel.operators import bayes, multinomial_bayes, sketches, smoothing_search
+from kestrel.operators import backtest, bayes, multinomial_bayes, sketches, smoothing_search
 from kestrel.operators.text_counts import store_both_word_counts, with_tokens, word_counts
 
 # Messages made up for the test.
@@ -67,3 +67,15 @@ def test_messages_are_classified_for_all_strengths_by_one_scan(spark, tmp_path):
     assert len(predicted.collect()) == len(MESSAGES)
     plan = predicted._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert plan.count("text:string") == 1
+
+
+def test_weekly_metrics_count_and_classify_by_one_scan(spark, tmp_path):
+    """The empty message is classified too, and the first week has nothing to learn from."""
+    schema = "msg_id bigint, label bigint, text string"
+    spark.createDataFrame(MESSAGES, schema).write.parquet(f"{tmp_path}/messages")
+    unique = with_tokens(spark.read.parquet(f"{tmp_path}/messages").distinct())
+    weekly = unique.selectExpr("date_add(DATE'2026-03-02', CAST(7 * (msg_id - 1) AS INT)) AS week", "msg_id", "label", "tokens")
+    metrics = backtest.weekly_metrics(backtest.weekly_predictions(weekly))
+    assert sorted((r["n_train"], r["n_messages"]) for r in metrics.collect()) == [(1, 1), (2, 1), (3, 1)]
+    plan = metrics._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("text:string") == 1
